@@ -110,7 +110,7 @@ def nearest(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
     with similarity 0.
     """
     scores = pair_scores(queries, corpus, query_ids, corpus_ids, digits)
-    return first_per_group(scores, [FIELD, *query_ids], [F.col("similarity").desc(), *ties])
+    return first_per_group(scores, [FIELD, BLOCK, *query_ids], [F.col("similarity").desc(), *ties])
 
 
 def prefix_postings(postings: DataFrame, ids: Sequence[str], threshold: float) -> DataFrame:
@@ -152,4 +152,4 @@ def nearest_above(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str
         .groupBy(FIELD, BLOCK, *query_ids, *corpus_ids)
         .agg(F.round(F.sum(F.col("__wq") * F.col("__wr")), digits).alias("similarity"))
     )
-    return first_per_group(scored, [FIELD, *query_ids], [F.col("similarity").desc(), *ties])
+    return first_per_group(scored, [FIELD, BLOCK, *query_ids], [F.col("similarity").desc(), *ties])

@@ -23,7 +23,7 @@ from orglink.operators import tfidf
 from orglink.plans.channels import CHANNELS, Channel
 
 FIELDS: tuple[str, ...] = ("name", "street")
-_TIES = [F.col("r_shard"), F.col("r_ein")]
+_TIES = ["r_shard", "r_ein"]
 
 
 @dataclass
