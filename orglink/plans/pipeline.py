@@ -28,15 +28,25 @@ from orglink.sources.extracts import Extracts
 from orglink.sources.storage import StageStore, new_run_dir
 
 
+# Stages read by several later stages; written even when a run writes only its target.
+SHARED_STAGES = frozenset({
+    "backfilled_panel", "channel_residues", "registry_vocabulary", "registry_postings",
+    "residue_text_scores",
+})
+
+
 class Linkage:
     """Stages of the clinician-to-nonprofit linkage over one folder of extracts."""
 
     def __init__(self, extracts: Extracts, store: StageStore | None = None,
-                 stop_words: Iterable[str] = DEFAULT_STOP_WORDS):
+                 stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
+                 write: Iterable[str] | None = None):
         self.x = extracts
         self.spark = extracts.spark
         self.store = store
         self.stop_words = tuple(stop_words)
+        # Stages written to the store: all of them, or the shared ones plus ``write``.
+        self.write = None if write is None else SHARED_STAGES | set(write)
         self._memo: dict[str, DataFrame] = {}
 
     @classmethod
@@ -47,7 +57,8 @@ class Linkage:
     def _stage(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None,
                columns: list[str] | None = None, stored: bool = True) -> DataFrame:
         if name not in self._memo:
-            if self.store is not None and stored:
+            wanted = self.write is None or name in self.write
+            if self.store is not None and stored and wanted:
                 df = self.store.get(name, build, partition_by)
             else:
                 df = build()

@@ -23,8 +23,9 @@ from orglink.sources.storage import new_run_dir
 PERSON_COLUMNS = ["npi", "last_name", "first_name", "grad_year", "specialty", "state"]
 
 
-def _run(spark: SparkSession, folder: str) -> Linkage:
-    return Linkage.open(spark, folder)
+def _run(spark: SparkSession, folder: str, *targets: str) -> Linkage:
+    """A fresh run that writes the shared stages and the named target stages."""
+    return Linkage.open(spark, folder, write=targets)
 
 
 # Ingestion -------------------------------------------------------------------
@@ -42,12 +43,12 @@ def kept_directory_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def directory_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The harmonized seven-field panel, written partitioned by year."""
-    return _run(spark, folder).directory_panel()
+    return _run(spark, folder, "directory_panel").directory_panel()
 
 
 def hospital_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfilled hospital CCN and name rows for the 2022 to 2024 lines."""
-    return _run(spark, folder).backfill().select("year", "line_no", "aff_line_no", "hosp_afl_1", "hosp_afl_lbn_1")
+    return _run(spark, folder, "backfill_hospital_affiliations").backfill().select("year", "line_no", "aff_line_no", "hosp_afl_1", "hosp_afl_lbn_1")
 
 
 def backfilled_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +63,7 @@ def panel_null_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_subset(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven-column roster, written once."""
-    return _run(spark, folder).roster()
+    return _run(spark, folder, "roster").roster()
 
 
 def registry_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,19 +92,19 @@ def entity_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hospital_links(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).links(HOSPITAL)
+    return _run(spark, folder, "links_hospital").links(HOSPITAL)
 
 
 def group_links(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).links(GROUP)
+    return _run(spark, folder, "links_group").links(GROUP)
 
 
 def company_links(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).links(COMPANY)
+    return _run(spark, folder, "links_company").links(COMPANY)
 
 
 def _unmatched(spark, folder, ch):
-    run = _run(spark, folder)
+    run = _run(spark, folder, f"unmatched_{ch.name}", f"unmatched_keys_{ch.name}")
     run.unmatched_key_list(ch)
     return run.unmatched(ch)
 
@@ -142,7 +143,7 @@ def channel_residues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combined_residue(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).combined_residue()
+    return _run(spark, folder, "combined_residue").combined_residue()
 
 
 def tfidf_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,27 +151,27 @@ def tfidf_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hospital_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).matches(HOSPITAL)
+    return _run(spark, folder, "matches_hospital").matches(HOSPITAL)
 
 
 def group_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).matches(GROUP)
+    return _run(spark, folder, "matches_group").matches(GROUP)
 
 
 def company_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).matches(COMPANY)
+    return _run(spark, folder, "matches_company").matches(COMPANY)
 
 
 def hospital_accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).accepted(HOSPITAL)
+    return _run(spark, folder, "accepted_hospital").accepted(HOSPITAL)
 
 
 def group_accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).accepted(GROUP)
+    return _run(spark, folder, "accepted_group").accepted(GROUP)
 
 
 def company_accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).accepted(COMPANY)
+    return _run(spark, folder, "accepted_company").accepted(COMPANY)
 
 
 def score_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,20 +216,20 @@ def approx_people_per_hospital(spark: SparkSession, folder: str, rsd: float = 0.
 # Tags ----------------------------------------------------------------------------
 
 def tagged_directory(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).tagged_directory()
+    return _run(spark, folder, "tagged_directory").tagged_directory()
 
 
 def tagged_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).tagged_roster()
+    return _run(spark, folder, "tagged_roster").tagged_roster()
 
 
 def tagged_people(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).tagged_people()
+    return _run(spark, folder, "tagged_people").tagged_people()
 
 
 def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain with every stage and report written; returns the person flags."""
-    return _run(spark, folder).run_all()
+    return Linkage.open(spark, folder).run_all()
 
 
 def directory_only_people(spark: SparkSession, folder: str) -> DataFrame:
