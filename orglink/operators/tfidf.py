@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orglink.functions.text import DEFAULT_STOP_WORDS, tokens
 from orglink.operators.ordering import first_per_group
+from orglink.sources.storage import shared_dir
 
 FIELD, BLOCK, TERM = "field", "block", "term"
 
@@ -153,3 +154,53 @@ def nearest_above(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str
         .agg(F.round(F.sum(F.col("__wq") * F.col("__wr")), digits).alias("similarity"))
     )
     return first_per_group(scored, [FIELD, BLOCK, *query_ids], [F.col("similarity").desc(), *ties])
+
+
+def _exact_pair_scores(candidates: DataFrame, queries: DataFrame, corpus: DataFrame,
+                       query_ids: Sequence[str], corpus_ids: Sequence[str], digits: int) -> DataFrame:
+    """Full cosine similarity of given (query, corpus) pairs, over all shared terms."""
+    q = queries.select(FIELD, BLOCK, *query_ids, TERM, F.col("weight").alias("__wq"))
+    cw = corpus.select(FIELD, BLOCK, *corpus_ids, TERM, F.col("weight").alias("__wr"))
+    return (
+        candidates.join(q, [FIELD, BLOCK, *query_ids])
+        .join(cw, [FIELD, BLOCK, *corpus_ids, TERM])
+        .groupBy(FIELD, BLOCK, *query_ids, *corpus_ids)
+        .agg(F.round(F.sum(F.col("__wq") * F.col("__wr")), digits).alias("similarity"))
+    )
+
+
+def nearest_pruned(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
+                   corpus_ids: Sequence[str], ties: Sequence[Column | str], tau: float = 0.5,
+                   digits: int = 9) -> DataFrame:
+    """Exact top-1 like ``nearest``, searching most queries through their rare terms only.
+
+    Phase one joins only each query's prefix: its highest-weight terms up to
+    the point where the remaining terms' norm ``rest`` drops below ``tau``.  A
+    corpus document sharing no prefix term scores at most ``rest`` (unit
+    corpus vectors), so a query whose best candidate scores above ``rest`` is
+    resolved exactly.  Phase two runs the full postings join only for the
+    remaining queries.  Results equal ``nearest`` row for row.  The query
+    postings and the phase-one winners are read by several branches, so both
+    are checkpointed once instead of being recomputed per branch.
+    """
+    shared_dir(queries.sparkSession)
+    queries = queries.checkpoint(eager=True)
+    doc = Window.partitionBy(FIELD, BLOCK, *query_ids).orderBy(F.col("weight").desc(), TERM)
+    tail = F.sum(F.col("weight") * F.col("weight")).over(
+        doc.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ranked = queries.withColumn("__tail", tail)
+    in_prefix = F.col("__tail") >= F.lit(tau * tau)
+    prefix = ranked.where(in_prefix).select(FIELD, BLOCK, *query_ids, TERM)
+    # Norm of the terms a phase-one search does not look at (0 when it sees them all).
+    rest = ranked.groupBy(FIELD, BLOCK, *query_ids).agg(
+        F.sqrt(F.coalesce(F.max(F.when(~in_prefix, F.col("__tail"))), F.lit(0.0))).alias("__rest"))
+    r = corpus.select(FIELD, BLOCK, *corpus_ids, TERM)
+    candidates = prefix.join(r, [FIELD, BLOCK, TERM]).select(FIELD, BLOCK, *query_ids, *corpus_ids).distinct()
+    first = first_per_group(
+        _exact_pair_scores(candidates, queries, corpus, query_ids, corpus_ids, digits),
+        [FIELD, BLOCK, *query_ids], [F.col("similarity").desc(), *ties])
+    resolved = first.join(rest, [FIELD, BLOCK, *query_ids]).where(
+        F.col("similarity") > F.col("__rest") + F.lit(1e-9)).drop("__rest").checkpoint(eager=True)
+    open_queries = queries.join(resolved.select(FIELD, BLOCK, *query_ids), [FIELD, BLOCK, *query_ids], "left_anti")
+    second = nearest(open_queries, corpus, query_ids, corpus_ids, ties, digits)
+    return resolved.unionByName(second.select(*resolved.columns))

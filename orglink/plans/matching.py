@@ -78,14 +78,23 @@ def _query_postings(texts: DataFrame, index: RegistryIndex, stop_words) -> DataF
 
 
 def score_texts(texts: DataFrame, index: RegistryIndex,
-                stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+                stop_words: Iterable[str] = DEFAULT_STOP_WORDS, tau: float | None = None) -> DataFrame:
     """Nearest registry text per distinct (field, block, text) that has a candidate.
 
     Returns (field, block, text, match_text, similarity); texts with no known
-    term or no registry rows in their block are absent (they score 0).
+    term or no registry rows in their block are absent (they score 0).  By
+    default every shared term is joined.  With ``tau`` the exact search first
+    looks only at each text's rare terms (``tfidf.nearest_pruned``), which
+    bounds the candidate pairs of blocks whose frequent street words would make
+    the full postings join nearly quadratic; it costs two extra passes, so it
+    pays only where such blocks dominate.
     """
     qpost = _query_postings(texts, index, tuple(stop_words))
-    best = tfidf.nearest(qpost, index.postings, ["q_text"], ["r_shard", "r_ein", "r_text"], _TIES)
+    ids = ["r_shard", "r_ein", "r_text"]
+    if tau is None:
+        best = tfidf.nearest(qpost, index.postings, ["q_text"], ids, _TIES)
+    else:
+        best = tfidf.nearest_pruned(qpost, index.postings, ["q_text"], ids, _TIES, tau)
     return best.select(tfidf.FIELD, tfidf.BLOCK, F.col("q_text").alias("text"),
                        F.col("r_text").alias("match_text"), "similarity")
 

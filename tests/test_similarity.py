@@ -88,3 +88,14 @@ def test_matches_dense_brute_force(spark, corpus, query):
     assert got[1] == pytest.approx(want, abs=1e-9)
     if want > 0:
         assert got[0] == rows[want_i][0]
+
+
+@settings(max_examples=15, deadline=None)
+@given(corpus=st.lists(texts, min_size=1, max_size=8), queries=st.lists(texts, min_size=1, max_size=4),
+       tau=st.sampled_from([0.3, 0.5, 0.7, 0.9]))
+def test_pruned_search_equals_full_search(spark, corpus, queries, tau):
+    index = build_registry_index(_registry(spark, [(t or "x", f"{i} main", "19000") for i, t in enumerate(corpus)]))
+    df = spark.createDataFrame([("name", "19", q) for q in queries], "field string, block string, text string")
+    full = {(r.text, r.match_text, r.similarity) for r in score_texts(df, index, tau=None).collect()}
+    pruned = {(r.text, r.match_text, r.similarity) for r in score_texts(df, index, tau=tau).collect()}
+    assert pruned == full
