@@ -62,8 +62,14 @@ def layout_widths(layouts: DataFrame, prefix: str = "directory_") -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_year, line_no); repeated lines are identical copies."""
-    return lines.dropDuplicates(["file_year", "line_no"])
+    """One row per (file_year, line_no).
+
+    Lines repeated under one (file_year, line_no) are identical copies, so a
+    plain ``distinct`` keeps exactly one of them.  It runs as a hash aggregate
+    with map-side pre-aggregation, where keeping "any row per key" would sort
+    every wide row.
+    """
+    return lines.distinct()
 
 
 def _with_widths(lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -21,12 +21,15 @@ def shared_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    folder = tempfile.mkdtemp(prefix="orglink-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # spark.checkpoint.dir is fixed once the session starts; a local session
+    # without it gets a private folder as its context's checkpoint folder.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orglink-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:
