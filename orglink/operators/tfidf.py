@@ -91,6 +91,34 @@ def weigh(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: DataFrame,
     )
 
 
+def join_load(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
+              corpus_ids: Sequence[str]) -> DataFrame:
+    """Per (field, block): the rows a postings join of ``queries`` and ``corpus`` makes.
+
+    A term held by q query documents and r corpus documents of a block yields
+    q * r joined rows, so counting each side per term sizes the join without
+    forming a single pair.  Returns (field, block, query_docs, corpus_docs,
+    candidate_rows, hottest_term, hottest_term_rows) for blocks sharing a term;
+    the hottest term makes the most rows (ties: the smallest term).
+    """
+    keys = [FIELD, BLOCK, TERM]
+    q = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("__q"))
+    r = corpus.groupBy(*keys).agg(F.count(F.lit(1)).alias("__r"))
+    per_term = q.join(r, keys).select(*keys, (F.col("__q") * F.col("__r")).alias("__rows"))
+    blocks = per_term.groupBy(FIELD, BLOCK).agg(
+        F.sum("__rows").alias("candidate_rows"),
+        F.min(F.struct((-F.col("__rows")).alias("neg"), F.col(TERM).alias("t"))).alias("__hot"),
+    )
+    q_docs = queries.select(FIELD, BLOCK, *query_ids).distinct().groupBy(FIELD, BLOCK).agg(
+        F.count(F.lit(1)).alias("query_docs"))
+    r_docs = corpus.select(FIELD, BLOCK, *corpus_ids).distinct().groupBy(FIELD, BLOCK).agg(
+        F.count(F.lit(1)).alias("corpus_docs"))
+    return blocks.join(q_docs, [FIELD, BLOCK]).join(r_docs, [FIELD, BLOCK]).select(
+        FIELD, BLOCK, "query_docs", "corpus_docs", "candidate_rows",
+        F.col("__hot.t").alias("hottest_term"), (-F.col("__hot.neg")).alias("hottest_term_rows"),
+    )
+
+
 def pair_scores(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
                 corpus_ids: Sequence[str], digits: int = 9) -> DataFrame:
     """Cosine similarity of every (query, corpus) pair sharing a term, rounded."""

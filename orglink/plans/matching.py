@@ -99,6 +99,24 @@ def score_texts(texts: DataFrame, index: RegistryIndex,
                        F.col("r_text").alias("match_text"), "similarity")
 
 
+def similarity_join_load(texts: DataFrame, index: RegistryIndex,
+                         stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """Per field and ZIP block, the size of the exact similarity join before it runs.
+
+    Candidate rows are what the postings join of the distinct query texts and
+    the distinct registry texts emits, term by term; a block whose count dwarfs
+    the others is where the join's time goes (frequent street words, one large
+    block).  Returns (field, zip_prefix, query_texts, registry_texts,
+    candidate_rows, hottest_term, hottest_term_rows) for blocks sharing a term.
+    """
+    qpost = _query_postings(texts, index, tuple(stop_words))
+    load = tfidf.join_load(qpost, index.postings, ["q_text"], ["r_text"])
+    return load.select(
+        tfidf.FIELD, F.col(tfidf.BLOCK).alias("zip_prefix"), F.col("query_docs").alias("query_texts"),
+        F.col("corpus_docs").alias("registry_texts"), "candidate_rows", "hottest_term", "hottest_term_rows",
+    )
+
+
 def approx_score_texts(texts: DataFrame, index: RegistryIndex, threshold: float,
                        stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Like ``score_texts``, searching only candidates that can reach ``threshold``.

@@ -189,6 +189,12 @@ def zip_block_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return M.block_sizes(run.registry_rows(), run.residues())
 
 
+def similarity_join_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per field and ZIP block, candidate rows of the exact residue-to-registry join."""
+    run = _run(spark, folder)
+    return M.similarity_join_load(M.residue_texts(run.residues()), run.index(), run.stop_words)
+
+
 def all_roster_name_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every distinct roster hospital name and street."""
     run = _run(spark, folder)

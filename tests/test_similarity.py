@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orglink.plans.matching import build_registry_index, score_texts
+from orglink.plans.matching import build_registry_index, score_texts, similarity_join_load
 
 STOP = {"the", "inc"}
 
@@ -99,3 +99,28 @@ def test_pruned_search_equals_full_search(spark, corpus, queries, tau):
     full = {(r.text, r.match_text, r.similarity) for r in score_texts(df, index, tau=None).collect()}
     pruned = {(r.text, r.match_text, r.similarity) for r in score_texts(df, index, tau=tau).collect()}
     assert pruned == full
+
+
+@settings(max_examples=10, deadline=None)
+@given(corpus=st.lists(texts, min_size=1, max_size=8), queries=st.lists(texts, min_size=1, max_size=5))
+def test_join_load_counts_the_pairs_the_join_makes(spark, corpus, queries):
+    rows = [(t, f"{i % 3} main st", "19000" if i % 2 else "20000") for i, t in enumerate(corpus)]
+    index = build_registry_index(_registry(spark, rows))
+    qs = [("name", "19" if i % 2 else "20", q) for i, q in enumerate(queries)]
+    df = spark.createDataFrame(qs, "field string, block string, text string")
+    got = {(r.zip_prefix, r.candidate_rows, r.hottest_term, r.hottest_term_rows)
+           for r in similarity_join_load(df, index).collect()}
+    # Brute force: per block, every (distinct query text, distinct registry text, shared term).
+    want = set()
+    for block in ("19", "20"):
+        reg = {name for name, _, z in rows if z[:2] == block}
+        vocab = {t for name in reg for t in _tokens(name)}
+        qtexts = {q for _, b, q in qs if b == block and q is not None}
+        per_term = Counter()
+        for q in qtexts:
+            for t in set(_tokens(q)) & vocab:
+                per_term[t] += sum(t in _tokens(name) for name in reg)
+        if per_term:
+            hot = min(per_term, key=lambda t: (-per_term[t], t))
+            want.add((block, sum(per_term.values()), hot, per_term[hot]))
+    assert got == want
