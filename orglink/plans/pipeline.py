@@ -40,11 +40,14 @@ class Linkage:
 
     def __init__(self, extracts: Extracts, store: StageStore | None = None,
                  stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
-                 write: Iterable[str] | None = None):
+                 write: Iterable[str] | None = None, prefix_tau: float | None = None):
         self.x = extracts
         self.spark = extracts.spark
         self.store = store
         self.stop_words = tuple(stop_words)
+        # Set where one ZIP block's frequent words dominate the similarity join
+        # (see ``M.similarity_join_load``): the exact search then starts from rare terms.
+        self.prefix_tau = prefix_tau
         # Stages written to the store: all of them, or the shared ones plus ``write``.
         self.write = None if write is None else SHARED_STAGES | set(write)
         self._memo: dict[str, DataFrame] = {}
@@ -148,7 +151,7 @@ class Linkage:
 
     def residue_scores(self) -> DataFrame:
         return self._stage("residue_text_scores", lambda: M.score_texts(
-            M.residue_texts(self.residues()), self.index(), self.stop_words))
+            M.residue_texts(self.residues()), self.index(), self.stop_words, self.prefix_tau))
 
     def matches(self, ch: Channel) -> DataFrame:
         return self._stage(f"matches_{ch.name}",
