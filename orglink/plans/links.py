@@ -159,6 +159,34 @@ def link_coverage_summary(roster: DataFrame, links: dict[str, DataFrame], candid
     )
 
 
+def link_vote_stability(candidates: DataFrame, min_votes: int = 2) -> DataFrame:
+    """Per channel and roster key: does the link survive pooling the years' votes?
+
+    The linking rule picks the entity with the most votes in a single year.
+    Pooling sums each entity's votes over all years and picks the most voted
+    entity (at least ``min_votes``; ties to the smaller entity id).  A key is
+    stable when both choices name the same entity; unstable keys owe their link
+    to one year.  Returns (channel, key, year_entity_id, year_votes,
+    pooled_entity_id, pooled_votes, stable) for keys with either choice.
+    """
+    by_year = first_per_group(
+        candidates.where(F.col("shared_npi_count") >= min_votes), ["channel", "key"],
+        [F.col("shared_npi_count").desc(), F.col("year"), F.col("entity_id")],
+    ).select("channel", "key", F.col("entity_id").alias("year_entity_id"),
+             F.col("shared_npi_count").alias("year_votes"))
+    pooled = candidates.groupBy("channel", "key", "entity_id").agg(
+        F.sum("shared_npi_count").alias("pooled_votes"))
+    pooled = first_per_group(
+        pooled.where(F.col("pooled_votes") >= min_votes), ["channel", "key"],
+        [F.col("pooled_votes").desc(), F.col("entity_id")],
+    ).select("channel", "key", F.col("entity_id").alias("pooled_entity_id"), "pooled_votes")
+    both = by_year.join(pooled, ["channel", "key"], "full")
+    return both.select(
+        "channel", "key", "year_entity_id", "year_votes", "pooled_entity_id", "pooled_votes",
+        F.coalesce(F.col("year_entity_id") == F.col("pooled_entity_id"), F.lit(False)).alias("stable"),
+    )
+
+
 def organization_link_components(candidates: DataFrame, min_votes: int = 2) -> DataFrame:
     """(node, component) over supported links of all channels.
 

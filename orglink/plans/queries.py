@@ -189,6 +189,17 @@ def zip_block_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return M.block_sizes(run.registry_rows(), run.residues())
 
 
+def registry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Organizations listed in several registry shards with differing listings."""
+    from orglink.plans.registry import registry_duplicate_organizations
+    return registry_duplicate_organizations(Extracts(spark, folder).registry())
+
+
+def vote_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster key, whether the single-year winner equals the pooled-vote winner."""
+    return L.link_vote_stability(_run(spark, folder).candidates())
+
+
 def similarity_join_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Per field and ZIP block, candidate rows of the exact residue-to-registry join."""
     run = _run(spark, folder)

@@ -123,3 +123,23 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     got = {(r.a, r.b): r.id for r in dense_ids(df, ["a", "b"], "id", partitions=5).collect()}
     want = {key: i + 1 for i, key in enumerate(sorted(rows))}
     assert got == want
+
+
+def test_vote_stability_compares_single_year_and_pooled_winners(spark):
+    rows = [
+        ("hospital", 2013, "A", 1, 3), ("hospital", 2014, "A", 1, 2),          # same winner either way
+        ("hospital", 2013, "B", 1, 3), ("hospital", 2014, "B", 2, 2),
+        ("hospital", 2015, "B", 2, 2),                                           # pooled: entity 2 (4 > 3)
+        ("group", 2013, "C", 5, 1), ("group", 2014, "C", 5, 1),                  # pooled only: 2 votes
+        ("group", 2013, "D", 7, 1),                                              # never supported
+        ("company", 2013, "E", 4, 2), ("company", 2014, "E", 3, 2),              # tie: earliest year; pooled tie: id 3
+    ]
+    cands = spark.createDataFrame(rows, "channel string, year int, key string, entity_id bigint, "
+                                        "shared_npi_count bigint")
+    got = {tuple(r) for r in L.link_vote_stability(cands).collect()}
+    assert got == {
+        ("hospital", "A", 1, 3, 1, 5, True),
+        ("hospital", "B", 1, 3, 2, 4, False),
+        ("group", "C", None, None, 5, 2, False),
+        ("company", "E", 4, 2, 3, 2, False),
+    }
