@@ -28,6 +28,11 @@ from orglink.sources.extracts import Extracts
 from orglink.sources.storage import StageStore, new_run_dir
 
 
+# Above this many candidate rows in one ZIP block, the exact similarity search
+# first joins only rare terms (prefix filtering with this norm bound).
+AUTO_PRUNE_BLOCK_ROWS = 20_000_000
+AUTO_PRUNE_TAU = 0.7
+
 # Stages read by several later stages; written even when a run writes only its target.
 SHARED_STAGES = frozenset({
     "backfilled_panel", "channel_residues", "registry_vocabulary", "registry_postings",
@@ -40,13 +45,14 @@ class Linkage:
 
     def __init__(self, extracts: Extracts, store: StageStore | None = None,
                  stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
-                 write: Iterable[str] | None = None, prefix_tau: float | None = None):
+                 write: Iterable[str] | None = None, prefix_tau: float | str | None = "auto"):
         self.x = extracts
         self.spark = extracts.spark
         self.store = store
         self.stop_words = tuple(stop_words)
-        # Set where one ZIP block's frequent words dominate the similarity join
-        # (see ``M.similarity_join_load``): the exact search then starts from rare terms.
+        # Where one ZIP block's frequent words dominate the similarity join, the
+        # exact search starts from each text's rare terms (``M.score_texts``).
+        # "auto" decides from the measured join size, None never prunes.
         self.prefix_tau = prefix_tau
         # Stages written to the store: all of them, or the shared ones plus ``write``.
         self.write = None if write is None else SHARED_STAGES | set(write)
@@ -149,9 +155,20 @@ class Linkage:
         return self._stage("registry_tfidf_index",
                            lambda: M.registry_tfidf_index(self.registry_rows(), self.index()), stored=False)
 
+    def prefix_bound(self, texts: DataFrame) -> float | None:
+        """The prefix-filter bound for scoring ``texts``, or None for the plain join."""
+        if self.prefix_tau != "auto":
+            return self.prefix_tau
+        # One number comes back: the candidate rows of the largest block.
+        load = M.similarity_join_load(texts, self.index(), self.stop_words)
+        largest = load.agg(F.max("candidate_rows")).first()[0] or 0
+        return AUTO_PRUNE_TAU if largest > AUTO_PRUNE_BLOCK_ROWS else None
+
     def residue_scores(self) -> DataFrame:
-        return self._stage("residue_text_scores", lambda: M.score_texts(
-            M.residue_texts(self.residues()), self.index(), self.stop_words, self.prefix_tau))
+        def build():
+            texts = M.residue_texts(self.residues())
+            return M.score_texts(texts, self.index(), self.stop_words, self.prefix_bound(texts))
+        return self._stage("residue_text_scores", build)
 
     def matches(self, ch: Channel) -> DataFrame:
         return self._stage(f"matches_{ch.name}",

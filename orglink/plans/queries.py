@@ -210,7 +210,7 @@ def all_roster_name_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every distinct roster hospital name and street."""
     run = _run(spark, folder)
     texts = M.channel_texts(M.roster_name_texts(run.roster()), "expl7")
-    scores = M.score_texts(texts, run.index(), run.stop_words)
+    scores = M.score_texts(texts, run.index(), run.stop_words, run.prefix_bound(texts))
     return M.match_all_roster_names(run.roster(), scores, HOSPITAL)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -11,7 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orglink.plans.matching import build_registry_index, score_texts, similarity_join_load
+from orglink.plans import pipeline
+from orglink.plans.matching import build_registry_index, residue_texts, score_texts, similarity_join_load
+from orglink.plans.pipeline import Linkage
 
 STOP = {"the", "inc"}
 
@@ -124,3 +127,12 @@ def test_join_load_counts_the_pairs_the_join_makes(spark, corpus, queries):
             hot = min(per_term, key=lambda t: (-per_term[t], t))
             want.add((block, sum(per_term.values()), hot, per_term[hot]))
     assert got == want
+
+
+def test_run_switches_to_pruned_search_on_large_blocks_with_equal_scores(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    full = Linkage.open(spark, folder, prefix_tau=None)
+    monkeypatch.setattr(pipeline, "AUTO_PRUNE_BLOCK_ROWS", 0)
+    auto = Linkage.open(spark, folder)
+    assert auto.prefix_bound(residue_texts(auto.residues())) == pipeline.AUTO_PRUNE_TAU
+    assert Counter(full.residue_scores().collect()) == Counter(auto.residue_scores().collect())
