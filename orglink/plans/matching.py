@@ -208,6 +208,37 @@ def accept_matches(scored: DataFrame, ch: Channel) -> DataFrame:
     return scored.where(keep).select("*", *extra, po_box.alias("is_po_box"))
 
 
+def residue_match_review(accepted: dict[str, DataFrame], registry_rows: DataFrame) -> DataFrame:
+    """Accepted matches whose matched name and matched street belong to no common organization.
+
+    Both texts are looked up among the registry rows of the row's ZIP block;
+    a match is consistent when some ``ein`` lists that name and some listing
+    of the same ``ein`` has that street.  Rows where only one field matched
+    are not reviewed.  Agreement depends only on (block, name, street), so it
+    is decided once per distinct triple and the rows are filtered by an anti
+    join.  Returns (channel, line_no, name, address1, zip_prefix,
+    best_match_name, best_match_address, similarity_name, similarity_address).
+    """
+    parts = [
+        accepted[ch.name].select(
+            F.lit(ch.name).alias("channel"), "line_no", F.col(ch.roster_name).alias("name"), "address1",
+            "zip_prefix", "best_match_name", "best_match_address", "similarity_name", "similarity_address")
+        for ch in CHANNELS
+    ]
+    both = reduce(DataFrame.unionByName, parts).where(
+        F.col("best_match_name").isNotNull() & F.col("best_match_address").isNotNull())
+    triple = ["zip_prefix", "best_match_name", "best_match_address"]
+    by_name = registry_rows.select("zip_prefix", F.col("name").alias("best_match_name"), "ein").distinct()
+    by_street = registry_rows.select("zip_prefix", F.col("street").alias("best_match_address"), "ein").distinct()
+    agreeing = (
+        both.select(*triple).distinct()
+        .join(by_name, ["zip_prefix", "best_match_name"])
+        .join(by_street, ["zip_prefix", "best_match_address", "ein"], "left_semi")
+        .select(*triple).distinct()
+    )
+    return both.join(agreeing, triple, "left_anti").select(*both.columns)
+
+
 def match_score_bands(scored: dict[str, DataFrame]) -> DataFrame:
     """(channel, field, matched, between, zero): six rows, zero counts included."""
     parts = []

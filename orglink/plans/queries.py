@@ -174,6 +174,12 @@ def company_accepted(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "accepted_company").accepted(COMPANY)
 
 
+def match_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted fuzzy matches whose name and street point at different registry organizations."""
+    run = _run(spark, folder)
+    return M.residue_match_review({ch.name: run.accepted(ch) for ch in CHANNELS}, run.registry_rows())
+
+
 def score_bands(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
     return M.match_score_bands({ch.name: run.matches(ch) for ch in CHANNELS})
