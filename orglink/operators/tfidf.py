@@ -91,6 +91,20 @@ def weigh(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: DataFrame,
     )
 
 
+def term_join_rows(queries: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(field, block, term, __rows): rows a postings join emits for each shared term."""
+    keys = [FIELD, BLOCK, TERM]
+    q = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("__q"))
+    r = corpus.groupBy(*keys).agg(F.count(F.lit(1)).alias("__r"))
+    return q.join(r, keys).select(*keys, (F.col("__q") * F.col("__r")).alias("__rows"))
+
+
+def largest_block_rows(queries: DataFrame, corpus: DataFrame) -> int:
+    """The most rows a postings join emits in any one block (0 when no term is shared)."""
+    per_block = term_join_rows(queries, corpus).groupBy(FIELD, BLOCK).agg(F.sum("__rows").alias("__rows"))
+    return per_block.agg(F.max("__rows")).first()[0] or 0
+
+
 def join_load(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
               corpus_ids: Sequence[str]) -> DataFrame:
     """Per (field, block): the rows a postings join of ``queries`` and ``corpus`` makes.
@@ -101,10 +115,7 @@ def join_load(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
     candidate_rows, hottest_term, hottest_term_rows) for blocks sharing a term;
     the hottest term makes the most rows (ties: the smallest term).
     """
-    keys = [FIELD, BLOCK, TERM]
-    q = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("__q"))
-    r = corpus.groupBy(*keys).agg(F.count(F.lit(1)).alias("__r"))
-    per_term = q.join(r, keys).select(*keys, (F.col("__q") * F.col("__r")).alias("__rows"))
+    per_term = term_join_rows(queries, corpus)
     blocks = per_term.groupBy(FIELD, BLOCK).agg(
         F.sum("__rows").alias("candidate_rows"),
         F.min(F.struct((-F.col("__rows")).alias("neg"), F.col(TERM).alias("t"))).alias("__hot"),

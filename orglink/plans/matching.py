@@ -117,6 +117,12 @@ def similarity_join_load(texts: DataFrame, index: RegistryIndex,
     )
 
 
+def largest_join_block(texts: DataFrame, index: RegistryIndex,
+                       stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> int:
+    """Candidate rows of the largest block of the exact similarity join of ``texts``."""
+    return tfidf.largest_block_rows(_query_postings(texts, index, tuple(stop_words)), index.postings)
+
+
 def approx_score_texts(texts: DataFrame, index: RegistryIndex, threshold: float,
                        stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Like ``score_texts``, searching only candidates that can reach ``threshold``.

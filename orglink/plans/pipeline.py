@@ -160,8 +160,7 @@ class Linkage:
         if self.prefix_tau != "auto":
             return self.prefix_tau
         # One number comes back: the candidate rows of the largest block.
-        load = M.similarity_join_load(texts, self.index(), self.stop_words)
-        largest = load.agg(F.max("candidate_rows")).first()[0] or 0
+        largest = M.largest_join_block(texts, self.index(), self.stop_words)
         return AUTO_PRUNE_TAU if largest > AUTO_PRUNE_BLOCK_ROWS else None
 
     def residue_scores(self) -> DataFrame:
