@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orglink.sources.storage import new_run_dir
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table, ``<folder>/<name>.parquet``."""
@@ -21,3 +23,13 @@ def partitions(spark: SparkSession) -> int:
 def whole_text(column: str = "text") -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a table in the session's shared folder and read it back.
+
+    This cuts the lineage: an executor lost later costs only the work since this table.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
