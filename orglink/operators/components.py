@@ -8,48 +8,39 @@ from pyspark.sql import functions as F
 from orglink.sources.storage import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of ``edges`` with the smallest node of its component.
 
-    Each round moves every node to the smallest label among itself and its
-    neighbours, then lets it jump to its label's own label, which roughly halves
-    path lengths per round.  Labels are checkpointed each round so the lineage
-    stays short; the loop ends when no label changes.  Node labels are compared
-    as binary strings.
+    Each round moves every node to the smallest label among itself and its neighbours, then
+    lets it jump to its label's own label, which roughly halves path lengths per round.  The
+    rounds end when no label changes.  Labels are checkpointed each round, so the lineage
+    stays short.
+
+    All nodes of a large component carry one label.  The jump therefore joins the distinct
+    labels only, one row each, and hands the result back in a join whose large side adaptive
+    execution can split, since both sides are plain tables by then.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
-    )
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = (
         both.groupBy("a").agg(F.min("b").alias("m"))
         .select(F.col("a").alias("node"), F.least("a", "m").alias("label"))
-        .checkpoint(eager=True)
+        .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         spread = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a").agg(F.min("label").alias("nl"))
+            .groupBy("a").agg(F.min("label").alias("near"))
             .withColumnRenamed("a", "node")
         )
-        moved = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        hop = moved.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = moved.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        moved = labels.join(spread, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
+        ).checkpoint()
+        if moved.where("label != old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        hops = moved.select("label").distinct().join(
+            moved.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label"
+        ).checkpoint()
+        labels = moved.select("node", "label").join(hops, "label").select("node", F.col("hop").alias("label")).checkpoint()
