@@ -33,3 +33,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def uniform(column: str, purpose: str) -> Column:
+    """A number from 0 to 1 that depends on a column's value alone, for samples that repeat."""
+    return F.shiftrightunsigned(F.xxhash64(column, F.lit(purpose)), 11) / F.lit(float(1 << 53))
+
+
+def fold(column: str, folds: int) -> Column:
+    """The fold, 0 to ``folds`` - 1, that a value's text falls into."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds, F.lit(0))

@@ -269,8 +269,9 @@ def duplicate_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     near = _by_group(regions(distinct), "region", _alike(percent / 100 - MARGIN))
     clusters = connected_components(near.where("src != dst")).select(F.col("node").alias("low"), F.col("component").alias("cluster"))
     members = stored(_cells(distinct.select("low", "name", "n_shingles").join(clusters, "low")), "clusters")
+    # Members grow with the corpus, so this join merges at every size rather than broadcast them.
     sets = (
-        texts.join(members.select("low", "name", "cluster"), F.col("key") == F.col("low"))
+        texts.join(members.select("low", "name", "cluster").hint("merge"), F.col("key") == F.col("low"))
         .select("low", "name", "cluster", "text")
         .mapInArrow(_sets, "low long, cluster long, runs binary")
     )

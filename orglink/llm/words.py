@@ -20,6 +20,8 @@ _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+# Everything in ASCII but letters and digits: parts words where punctuation does not matter.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -80,15 +82,18 @@ class Words:
         return inside
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash the words of the texts in ``data`` that begin at ``offsets``."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: np.ndarray = _SEPARATOR) -> Words:
+    """Find and hash the words of the texts in ``data`` that begin at ``offsets``.
+
+    ``lower`` turns A to Z into lower case; ``separators`` tells for each byte whether it parts words.
+    """
     if lower:
         data = _LOWER[data]
     n = len(data)
     edge = np.ones(n + 1, dtype=bool)
-    edge[1:n] = _SEPARATOR[data[:-1]]
+    edge[1:n] = separators[data[:-1]]
     edge[offsets] = True
-    word = ~_SEPARATOR[data]
+    word = ~separators[data]
     start = np.flatnonzero(word & edge[:n])
     after = np.ones(n + 1, dtype=bool)
     after[:n] = ~word
