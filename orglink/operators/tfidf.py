@@ -27,6 +27,11 @@ from orglink.sources.storage import shared_dir
 
 FIELD, BLOCK, TERM = "field", "block", "term"
 
+# Joined rows of one term that one task makes; a term that makes more is shared out.
+TERM_ROWS = 1_000_000
+# The first search pass takes a query's terms until the norm of the rest is below this.
+FIRST_NORM = 0.7
+
 
 def term_counts(docs: DataFrame, text: str, stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Replace ``text`` by (term, tf) rows, counted inside each row (no shuffle)."""
@@ -99,12 +104,6 @@ def term_join_rows(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     return q.join(r, keys).select(*keys, (F.col("__q") * F.col("__r")).alias("__rows"))
 
 
-def largest_block_rows(queries: DataFrame, corpus: DataFrame) -> int:
-    """The most rows a postings join emits in any one block (0 when no term is shared)."""
-    per_block = term_join_rows(queries, corpus).groupBy(FIELD, BLOCK).agg(F.sum("__rows").alias("__rows"))
-    return per_block.agg(F.max("__rows")).first()[0] or 0
-
-
 def join_load(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
               corpus_ids: Sequence[str]) -> DataFrame:
     """Per (field, block): the rows a postings join of ``queries`` and ``corpus`` makes.
@@ -130,116 +129,59 @@ def join_load(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
     )
 
 
-def pair_scores(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
-                corpus_ids: Sequence[str], digits: int = 9) -> DataFrame:
-    """Cosine similarity of every (query, corpus) pair sharing a term, rounded."""
-    q = queries.select(FIELD, BLOCK, *query_ids, TERM, F.col("weight").alias("__wq"))
-    r = corpus.select(FIELD, BLOCK, *corpus_ids, TERM, F.col("weight").alias("__wr"))
-    return (
-        q.join(r, [FIELD, BLOCK, TERM])
-        .groupBy(FIELD, BLOCK, *query_ids, *corpus_ids)
+def _shared_terms(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str]) -> DataFrame:
+    """Join two sets of postings on (field, block, term), a frequent term over several tasks.
+
+    A term makes as many rows as its query postings times its corpus postings.  For every
+    ``TERM_ROWS`` of them it gets one more share: each query posting belongs to one share, and
+    the corpus postings of the term go to all of its shares.
+    """
+    keys = [FIELD, BLOCK, TERM]
+    shares = term_join_rows(queries, corpus).select(*keys, F.ceil(F.col("__rows") / TERM_ROWS).cast("int").alias("__shares"))
+    frequent = shares.where("__shares > 1")
+    n = F.coalesce("__shares", F.lit(1))
+    q = queries.join(frequent, keys, "left").withColumn("__share", F.pmod(F.xxhash64(*query_ids), n).cast("int")).drop("__shares")
+    r = corpus.join(frequent, keys, "left").withColumn("__share", F.explode(F.sequence(F.lit(0), n - 1))).drop("__shares")
+    return q.join(r, [*keys, "__share"]).drop("__share")
+
+
+def _best(terms: DataFrame, queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
+          corpus_ids: Sequence[str], ties: Sequence[Column | str], digits: int) -> DataFrame:
+    """The best corpus document of each query among those that share one of its ``terms``."""
+    query, document = [FIELD, BLOCK, *query_ids], [FIELD, BLOCK, *corpus_ids]
+    candidates = _shared_terms(terms.select(*query, TERM), corpus.select(*document, TERM), query_ids).select(
+        *query, *corpus_ids).distinct()
+    scores = (
+        candidates.join(queries.select(*query, TERM, F.col("weight").alias("__wq")), query)
+        .join(corpus.select(*document, TERM, F.col("weight").alias("__wr")), [*document, TERM])
+        .groupBy(*query, *corpus_ids)
         .agg(F.round(F.sum(F.col("__wq") * F.col("__wr")), digits).alias("similarity"))
     )
+    return first_per_group(scores, query, [F.col("similarity").desc(), *ties])
 
 
 def nearest(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
             corpus_ids: Sequence[str], ties: Sequence[Column | str], digits: int = 9) -> DataFrame:
     """Top-1 corpus document per query: highest similarity, then ``ties``.
 
-    Queries without any shared term are absent; callers left-join them back
-    with similarity 0.
-    """
-    scores = pair_scores(queries, corpus, query_ids, corpus_ids, digits)
-    return first_per_group(scores, [FIELD, BLOCK, *query_ids], [F.col("similarity").desc(), *ties])
-
-
-def prefix_postings(postings: DataFrame, ids: Sequence[str], threshold: float) -> DataFrame:
-    """The highest-weight postings of each document that any match at ``threshold`` must share.
-
-    Terms are taken by weight, highest first, while the Euclidean norm of the
-    remaining terms is still at least the threshold.  Since corpus documents
-    have unit length, a document sharing none of these terms scores below the
-    threshold (the prefix filter of all-pairs similarity search).
-    """
-    doc = Window.partitionBy(FIELD, BLOCK, *ids).orderBy(F.col("weight").desc(), TERM)
-    rest = F.sum(F.col("weight") * F.col("weight")).over(
-        doc.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
-    # A small slack keeps terms whose suffix norm sits at the threshold up to rounding.
-    return postings.withColumn("__rest", rest).where(
-        F.col("__rest") >= F.lit(threshold * threshold - 1e-9)
-    ).drop("__rest")
-
-
-def nearest_above(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
-                  corpus_ids: Sequence[str], ties: Sequence[Column | str], threshold: float,
-                  digits: int = 9) -> DataFrame:
-    """Top-1 among candidates that share a prefix term of the query.
-
-    Every corpus document scoring at least ``threshold`` is a candidate, so the
-    result equals ``nearest`` whenever the true best reaches the threshold;
-    below it, the result is the best candidate found (or none).  Scores are
-    exact for the returned pair.
-    """
-    prefix = prefix_postings(queries, query_ids, threshold).select(FIELD, BLOCK, *query_ids, TERM)
-    r = corpus.select(FIELD, BLOCK, *corpus_ids, TERM)
-    candidates = prefix.join(r, [FIELD, BLOCK, TERM]).select(FIELD, BLOCK, *query_ids, *corpus_ids).distinct()
-    q = queries.select(FIELD, BLOCK, *query_ids, TERM, F.col("weight").alias("__wq"))
-    cw = corpus.select(FIELD, BLOCK, *corpus_ids, TERM, F.col("weight").alias("__wr"))
-    scored = (
-        candidates.join(q, [FIELD, BLOCK, *query_ids])
-        .join(cw, [FIELD, BLOCK, *corpus_ids, TERM])
-        .groupBy(FIELD, BLOCK, *query_ids, *corpus_ids)
-        .agg(F.round(F.sum(F.col("__wq") * F.col("__wr")), digits).alias("similarity"))
-    )
-    return first_per_group(scored, [FIELD, BLOCK, *query_ids], [F.col("similarity").desc(), *ties])
-
-
-def _exact_pair_scores(candidates: DataFrame, queries: DataFrame, corpus: DataFrame,
-                       query_ids: Sequence[str], corpus_ids: Sequence[str], digits: int) -> DataFrame:
-    """Full cosine similarity of given (query, corpus) pairs, over all shared terms."""
-    q = queries.select(FIELD, BLOCK, *query_ids, TERM, F.col("weight").alias("__wq"))
-    cw = corpus.select(FIELD, BLOCK, *corpus_ids, TERM, F.col("weight").alias("__wr"))
-    return (
-        candidates.join(q, [FIELD, BLOCK, *query_ids])
-        .join(cw, [FIELD, BLOCK, *corpus_ids, TERM])
-        .groupBy(FIELD, BLOCK, *query_ids, *corpus_ids)
-        .agg(F.round(F.sum(F.col("__wq") * F.col("__wr")), digits).alias("similarity"))
-    )
-
-
-def nearest_pruned(queries: DataFrame, corpus: DataFrame, query_ids: Sequence[str],
-                   corpus_ids: Sequence[str], ties: Sequence[Column | str], tau: float = 0.5,
-                   digits: int = 9) -> DataFrame:
-    """Exact top-1 like ``nearest``, searching most queries through their rare terms only.
+    The search goes through a query's terms by weight, the rare ones first.  Corpus documents have
+    length 1, so one that shares none of the terms seen so far scores at most the norm of the
+    terms left.  The first pass takes terms until that norm falls below ``FIRST_NORM``; the second
+    goes on until it falls below the query's best score so far, which leaves nothing to find.
+    Most queries never join their frequent terms, and the result is exact.
 
-    Phase one joins only each query's prefix: its highest-weight terms up to
-    the point where the remaining terms' norm ``rest`` drops below ``tau``.  A
-    corpus document sharing no prefix term scores at most ``rest`` (unit
-    corpus vectors), so a query whose best candidate scores above ``rest`` is
-    resolved exactly.  Phase two runs the full postings join only for the
-    remaining queries.  Results equal ``nearest`` row for row.  The query
-    postings and the phase-one winners are read by several branches, so both
-    are checkpointed once instead of being recomputed per branch.
+    Queries without any shared term are absent; callers left-join them back with similarity 0.
     """
     shared_dir(queries.sparkSession)
-    queries = queries.checkpoint(eager=True)
-    doc = Window.partitionBy(FIELD, BLOCK, *query_ids).orderBy(F.col("weight").desc(), TERM)
-    tail = F.sum(F.col("weight") * F.col("weight")).over(
-        doc.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    ranked = queries.withColumn("__tail", tail)
-    in_prefix = F.col("__tail") >= F.lit(tau * tau)
-    prefix = ranked.where(in_prefix).select(FIELD, BLOCK, *query_ids, TERM)
-    # Norm of the terms a phase-one search does not look at (0 when it sees them all).
-    rest = ranked.groupBy(FIELD, BLOCK, *query_ids).agg(
-        F.sqrt(F.coalesce(F.max(F.when(~in_prefix, F.col("__tail"))), F.lit(0.0))).alias("__rest"))
-    r = corpus.select(FIELD, BLOCK, *corpus_ids, TERM)
-    candidates = prefix.join(r, [FIELD, BLOCK, TERM]).select(FIELD, BLOCK, *query_ids, *corpus_ids).distinct()
-    first = first_per_group(
-        _exact_pair_scores(candidates, queries, corpus, query_ids, corpus_ids, digits),
-        [FIELD, BLOCK, *query_ids], [F.col("similarity").desc(), *ties])
-    resolved = first.join(rest, [FIELD, BLOCK, *query_ids]).where(
-        F.col("similarity") > F.col("__rest") + F.lit(1e-9)).drop("__rest").checkpoint(eager=True)
-    open_queries = queries.join(resolved.select(FIELD, BLOCK, *query_ids), [FIELD, BLOCK, *query_ids], "left_anti")
-    second = nearest(open_queries, corpus, query_ids, corpus_ids, ties, digits)
-    return resolved.unionByName(second.select(*resolved.columns))
+    query = [FIELD, BLOCK, *query_ids]
+    by_weight = Window.partitionBy(*query).orderBy(F.col("weight").desc(), TERM)
+    left = F.sum(F.col("weight") * F.col("weight")).over(by_weight.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Both passes read the postings and the first winners, so these are computed once.
+    ranked = queries.withColumn("__left", F.sqrt(left)).checkpoint()
+    first = _best(ranked.where(F.col("__left") >= FIRST_NORM), ranked, corpus, query_ids, corpus_ids, ties, digits).checkpoint()
+    so_far = first.select(*query, F.col("similarity").alias("__best"))
+    # The slack covers rounding, so that a document of equal score still takes part in the ties.
+    open_terms = ranked.where(F.col("__left") < FIRST_NORM).join(so_far, query, "left").where(
+        F.col("__left") >= F.coalesce("__best", F.lit(0.0)) - 1e-8)
+    second = _best(open_terms, ranked, corpus, query_ids, corpus_ids, ties, digits)
+    return first_per_group(first.unionByName(second), query, [F.col("similarity").desc(), *ties])

@@ -78,23 +78,14 @@ def _query_postings(texts: DataFrame, index: RegistryIndex, stop_words) -> DataF
 
 
 def score_texts(texts: DataFrame, index: RegistryIndex,
-                stop_words: Iterable[str] = DEFAULT_STOP_WORDS, tau: float | None = None) -> DataFrame:
+                stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Nearest registry text per distinct (field, block, text) that has a candidate.
 
     Returns (field, block, text, match_text, similarity); texts with no known
-    term or no registry rows in their block are absent (they score 0).  By
-    default every shared term is joined.  With ``tau`` the exact search first
-    looks only at each text's rare terms (``tfidf.nearest_pruned``), which
-    bounds the candidate pairs of blocks whose frequent street words would make
-    the full postings join nearly quadratic; it costs two extra passes, so it
-    pays only where such blocks dominate.
+    term or no registry rows in their block are absent (they score 0).
     """
     qpost = _query_postings(texts, index, tuple(stop_words))
-    ids = ["r_shard", "r_ein", "r_text"]
-    if tau is None:
-        best = tfidf.nearest(qpost, index.postings, ["q_text"], ids, _TIES)
-    else:
-        best = tfidf.nearest_pruned(qpost, index.postings, ["q_text"], ids, _TIES, tau)
+    best = tfidf.nearest(qpost, index.postings, ["q_text"], ["r_shard", "r_ein", "r_text"], _TIES)
     return best.select(tfidf.FIELD, tfidf.BLOCK, F.col("q_text").alias("text"),
                        F.col("r_text").alias("match_text"), "similarity")
 
@@ -117,26 +108,6 @@ def similarity_join_load(texts: DataFrame, index: RegistryIndex,
     )
 
 
-def largest_join_block(texts: DataFrame, index: RegistryIndex,
-                       stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> int:
-    """Candidate rows of the largest block of the exact similarity join of ``texts``."""
-    return tfidf.largest_block_rows(_query_postings(texts, index, tuple(stop_words)), index.postings)
-
-
-def approx_score_texts(texts: DataFrame, index: RegistryIndex, threshold: float,
-                       stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
-    """Like ``score_texts``, searching only candidates that can reach ``threshold``.
-
-    Every text whose true best reaches the threshold gets that best; other
-    texts get the best candidate found, or none.
-    """
-    qpost = _query_postings(texts, index, tuple(stop_words))
-    best = tfidf.nearest_above(qpost, index.postings, ["q_text"], ["r_shard", "r_ein", "r_text"],
-                               _TIES, threshold)
-    return best.select(tfidf.FIELD, tfidf.BLOCK, F.col("q_text").alias("text"),
-                       F.col("r_text").alias("match_text"), "similarity")
-
-
 def channel_texts(rows: DataFrame, name_col: str) -> DataFrame:
     """(field, block, text) of rows: their name and their street."""
     return rows.select(
@@ -313,8 +284,8 @@ def match_all_roster_names(roster: DataFrame, scores: DataFrame, ch: Channel) ->
                          "best_match_address", "similarity_address")
 
 
-def approx_registry_match(residues: DataFrame, scores: DataFrame, ch: Channel) -> DataFrame:
-    """(line_no, candidate_name, similarity_name) from a threshold-pruned search."""
+def nearest_names(residues: DataFrame, scores: DataFrame, ch: Channel) -> DataFrame:
+    """(line_no, candidate_name, similarity_name): the nearest registry name of each residue row."""
     rows = residues.where(F.col("channel") == ch.name).select("line_no", ch.roster_name, "zip")
     rows = rows.withColumn("zip_prefix", zip_block("zip"))
     s = scores.where(F.col(tfidf.FIELD) == "name").select(

@@ -8,6 +8,8 @@ field's priority list that the year's file has, even where that column is null.
 
 from __future__ import annotations
 
+import os
+import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from orglink.functions.nulls import null_if_token
 from orglink.operators.harmonize import choose_sources, pick
 from orglink.sources.csv import cast_columns, read_csv_text, write_csv
-from orglink.sources.storage import write_table
+from orglink.sources.storage import new_run_dir, write_table
 
 # Header columns of each panel field, highest priority first.
 FIELD_PRIORITIES: dict[str, list[str]] = {
@@ -116,6 +118,13 @@ def missing_years(layouts: DataFrame, expected: Iterable[int] = EXPECTED_YEARS)
     return years.join(present, "file_year", "left_anti").withColumnRenamed("file_year", "year")
 
 
+def warn_of_missing_years(missing: DataFrame) -> None:
+    """Warn with the list of missing years; there are no more than expected years."""
+    years = sorted(r.year for r in missing.collect())
+    if years:
+        warnings.warn(f"no directory file for {', '.join(map(str, years))}", RuntimeWarning, stacklevel=2)
+
+
 def harmonize(lines: DataFrame, available: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Map each line's header columns to the panel fields; tokens become null.
 
@@ -244,21 +253,37 @@ def write_panel(panel: DataFrame, path: str) -> None:
     write_table(panel, path, partition_by=["year"])
 
 
+def _year_digests(panel: DataFrame) -> dict[int, tuple]:
+    """For each year the number of rows and a sum of their hashes, whatever their order."""
+    values = [v for c in sorted(set(panel.columns) - {"year"}) for v in (F.col(c), F.col(c).isNull())]
+    sums = panel.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.xxhash64(F.lit(i), *values).cast("decimal(38,0)")).alias(f"s{i}") for i in range(2)])
+    return {r["year"]: tuple(r)[1:] for r in sums.collect()}
+
+
 def replace_years(panel_path: str, updates: DataFrame, years: Iterable[int]) -> None:
-    """Replace whole year partitions of a panel table by ``updates``.
+    """Make each of ``years`` in a panel table hold exactly its rows of ``updates``.
 
-    Only the partitions present in ``updates`` are rewritten (dynamic partition
-    overwrite); other years' files are left untouched.  Running it again with
-    the same updates rewrites the same partitions, so rows never multiply.
+    A year without new rows becomes empty.  A year that already holds the same rows, and every
+    year not named, keeps its files, so a second run changes nothing.  The updates are computed
+    once, into the session's shared folder.
     """
+    spark = updates.sparkSession
     years = [int(y) for y in years]
-    (
-        updates.where(F.col("year").isin(years))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(panel_path)
-    )
+    staged = os.path.join(new_run_dir(spark, "updates"), "panel")
+    write_panel(updates.where(F.col("year").isin(years)), staged)
+    new = spark.read.schema(updates.schema).parquet(staged)
+    present = spark.read.schema(updates.schema).parquet(panel_path)
+    before, after = _year_digests(present.where(F.col("year").isin(years))), _year_digests(new)
+    for year in years:
+        if before.get(year) != after.get(year):
+            new.where(F.col("year") == year).drop("year").write.mode("overwrite").parquet(os.path.join(panel_path, f"year={year}"))
+
+
+def approx_people_per_hospital(panel: DataFrame) -> DataFrame:
+    """Approximate distinct people per (year, hospital CCN), exact for all but large hospitals."""
+    rows = panel.where("npi is not null and hosp_ccn is not null")
+    return rows.groupBy("year", "hosp_ccn").agg(F.hll_sketch_estimate(F.hll_sketch_agg("npi", F.lit(12))).alias("people"))
 
 
 def read_panel(spark, path: str, columns: list[str]) -> DataFrame:

@@ -28,11 +28,6 @@ from orglink.sources.extracts import Extracts
 from orglink.sources.storage import StageStore, new_run_dir
 
 
-# Above this many candidate rows in one ZIP block, the exact similarity search
-# first joins only rare terms (prefix filtering with this norm bound).
-AUTO_PRUNE_BLOCK_ROWS = 20_000_000
-AUTO_PRUNE_TAU = 0.7
-
 # Stages read by several later stages; written even when a run writes only its target.
 SHARED_STAGES = frozenset({
     "backfilled_panel", "channel_residues", "registry_vocabulary", "registry_postings",
@@ -45,15 +40,11 @@ class Linkage:
 
     def __init__(self, extracts: Extracts, store: StageStore | None = None,
                  stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
-                 write: Iterable[str] | None = None, prefix_tau: float | str | None = "auto"):
+                 write: Iterable[str] | None = None):
         self.x = extracts
         self.spark = extracts.spark
         self.store = store
         self.stop_words = tuple(stop_words)
-        # Where one ZIP block's frequent words dominate the similarity join, the
-        # exact search starts from each text's rare terms (``M.score_texts``).
-        # "auto" decides from the measured join size, None never prunes.
-        self.prefix_tau = prefix_tau
         # Stages written to the store: all of them, or the shared ones plus ``write``.
         self.write = None if write is None else SHARED_STAGES | set(write)
         self._memo: dict[str, DataFrame] = {}
@@ -155,18 +146,9 @@ class Linkage:
         return self._stage("registry_tfidf_index",
                            lambda: M.registry_tfidf_index(self.registry_rows(), self.index()), stored=False)
 
-    def prefix_bound(self, texts: DataFrame) -> float | None:
-        """The prefix-filter bound for scoring ``texts``, or None for the plain join."""
-        if self.prefix_tau != "auto":
-            return self.prefix_tau
-        # One number comes back: the candidate rows of the largest block.
-        largest = M.largest_join_block(texts, self.index(), self.stop_words)
-        return AUTO_PRUNE_TAU if largest > AUTO_PRUNE_BLOCK_ROWS else None
-
     def residue_scores(self) -> DataFrame:
         def build():
-            texts = M.residue_texts(self.residues())
-            return M.score_texts(texts, self.index(), self.stop_words, self.prefix_bound(texts))
+            return M.score_texts(M.residue_texts(self.residues()), self.index(), self.stop_words)
         return self._stage("residue_text_scores", build)
 
     def matches(self, ch: Channel) -> DataFrame:
@@ -192,6 +174,22 @@ class Linkage:
             self.x.people(), self.tagged_directory(), self.tagged_roster()))
 
     # Reports -----------------------------------------------------------------
+    def overlong_lines(self) -> DataFrame:
+        """How many over-long lines each year's file loses."""
+        return self._stage("report_overlong_lines", lambda: P.overlong_line_counts(self.x.directory(), self.x.layouts()))
+
+    def missing_years(self) -> DataFrame:
+        """Expected years without a directory file; warns when there are any."""
+        missing = self._stage("report_missing_years", lambda: P.missing_years(self.x.layouts()))
+        P.warn_of_missing_years(missing)
+        return missing
+
+    def flag_coverage(self) -> DataFrame:
+        """People with any flag; warns when nobody has one."""
+        coverage = self._stage("report_flag_coverage", lambda: T.nonprofit_flag_coverage(self.tagged_people()))
+        T.report_flag_coverage(coverage)
+        return coverage
+
     def stage_row_counts(self) -> DataFrame:
         """Rows retained at each stage of the fuzzy-matching half."""
         named = [(f"residue_{ch.name}", self.residues().where(F.col("channel") == ch.name)) for ch in CHANNELS]
@@ -219,10 +217,9 @@ class Linkage:
         self.tagged_directory()
         self.tagged_roster()
         people = self.tagged_people()
-        self._stage("report_overlong_lines", lambda: P.overlong_line_counts(self.x.directory(), self.x.layouts()))
-        self._stage("report_missing_years", lambda: P.missing_years(self.x.layouts()))
+        self.overlong_lines()
+        self.missing_years()
         self._stage("report_null_columns", lambda: P.audit_panel_null_columns(self.panel()))
         self._stage("report_stage_rows", self.stage_row_counts)
-        coverage = self._stage("report_flag_coverage", lambda: T.nonprofit_flag_coverage(people))
-        T.report_flag_coverage(coverage)
+        self.flag_coverage()
         return people

@@ -36,14 +36,17 @@ def normalize_affiliation_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kept_directory_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Directory lines kept by a lenient reader, with width and short flag."""
-    x = Extracts(spark, folder)
-    return P.drop_overlong_lines(x.directory(), x.layouts())
+    """Directory lines kept by a lenient reader; the counts of dropped lines are written beside."""
+    run = _run(spark, folder, "report_overlong_lines")
+    run.overlong_lines()
+    return P.drop_overlong_lines(run.x.directory(), run.x.layouts())
 
 
 def directory_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The harmonized seven-field panel, written partitioned by year."""
-    return _run(spark, folder, "directory_panel").directory_panel()
+    """The harmonized seven-field panel, written partitioned by year; missing years are reported."""
+    run = _run(spark, folder, "directory_panel", "report_missing_years")
+    run.missing_years()
+    return run.directory_panel()
 
 
 def hospital_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,24 +219,22 @@ def all_roster_name_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every distinct roster hospital name and street."""
     run = _run(spark, folder)
     texts = M.channel_texts(M.roster_name_texts(run.roster()), "expl7")
-    scores = M.score_texts(texts, run.index(), run.stop_words, run.prefix_bound(texts))
+    scores = M.score_texts(texts, run.index(), run.stop_words)
     return M.match_all_roster_names(run.roster(), scores, HOSPITAL)
 
 
-def approx_hospital_name_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Threshold-pruned nearest registry name for each hospital residue row."""
+def hospital_name_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest registry name for each hospital residue row; the search is exact."""
     run = _run(spark, folder)
     rows = run.residues().where(F.col("channel") == HOSPITAL.name)
     texts = M.channel_texts(rows, HOSPITAL.roster_name).where(F.col("field") == "name")
-    scores = M.approx_score_texts(texts, run.index(), HOSPITAL.name_threshold, run.stop_words)
-    return M.approx_registry_match(run.residues(), scores, HOSPITAL)
+    scores = M.score_texts(texts, run.index(), run.stop_words)
+    return M.nearest_names(run.residues(), scores, HOSPITAL)
 
 
-def approx_people_per_hospital(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_people_per_hospital(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct people per (year, hospital CCN) of the backfilled panel."""
-    panel = _run(spark, folder).panel()
-    rows = panel.where(F.col("npi").isNotNull() & F.col("hosp_ccn").isNotNull())
-    return rows.groupBy("year", "hosp_ccn").agg(F.approx_count_distinct("npi", rsd).alias("people"))
+    return P.approx_people_per_hospital(_run(spark, folder).panel())
 
 
 # Tags ----------------------------------------------------------------------------
@@ -261,7 +262,7 @@ def directory_only_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return T.nonprofit_flag_coverage(_run(spark, folder).tagged_people())
+    return _run(spark, folder, "report_flag_coverage").flag_coverage()
 
 
 def evidence_crosswalk(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing it."""
+    """Write a Parquet table, replacing it.
+
+    Rows of one partition value are gathered before the write, into as many files as their
+    size asks for, rather than into one small file from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from orglink.plans import panel as P
 from orglink.sources.extracts import Extracts
 
@@ -89,3 +92,41 @@ def test_year_upsert_replaces_only_those_years(spark, scratch, data_dir):
     got = sorted(map(tuple, P.read_panel(spark, table, P.BACKFILLED_COLUMNS).collect()), key=repr)
     assert got == sorted(map(tuple, updates.collect()), key=repr)
     assert set(os.listdir(os.path.join(table, "year=2013"))) == before
+
+
+def _files(table):
+    return {(d, f, os.stat(os.path.join(d, f)).st_mtime_ns) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+
+
+def test_year_upsert_empties_years_and_repeats_without_change(spark, scratch):
+    schema = "year int, line_no bigint, npi string"
+    table = os.path.join(scratch, "panel")
+    P.write_panel(spark.createDataFrame([(2021, 1, "a"), (2022, 1, "b"), (2023, 1, "c"), (2024, 1, "d")], schema), table)
+    before = _files(table)
+    updates = spark.createDataFrame([(2021, 9, "not named"), (2022, 1, "b"), (2023, 2, None)], schema)
+    P.replace_years(table, updates, [2022, 2023, 2024])
+    want = [(2021, 1, "a"), (2022, 1, "b"), (2023, 2, None)]
+    assert sorted(map(tuple, P.read_panel(spark, table, ["year", "line_no", "npi"]).collect()), key=repr) == want
+    after = _files(table)
+    assert {f for f in before if "2021" in f[0] or "2022" in f[0]} <= after
+    P.replace_years(table, updates, [2022, 2023, 2024])
+    assert _files(table) == after
+
+
+def test_approximate_people_are_close_for_every_group(spark):
+    """Groups of 2 to 6 people, each listed twice, and one of 5,000."""
+    small = spark.range(30_000).selectExpr("2020 as year", "cast(id as string) as hosp_ccn", "explode(sequence(1, 2 + cast(id % 5 as int))) as k", "id")
+    rows = small.selectExpr("year", "hosp_ccn", "concat(id, '-', k) as npi")
+    large = spark.range(5000).selectExpr("2020 as year", "'large' as hosp_ccn", "cast(id as string) as npi")
+    rows = rows.union(rows).union(large)
+    exact = rows.groupBy("year", "hosp_ccn").agg(F.countDistinct("npi").alias("exact"))
+    off = P.approx_people_per_hospital(rows).join(exact, ["year", "hosp_ccn"]).where("abs(people - exact) > 0.15 * exact")
+    assert off.count() == 0
+
+
+def test_missing_years_are_reported(spark):
+    layouts = spark.createDataFrame([(f"directory_{y}.csv", y, "npi") for y in range(2013, 2024)], "file_name string, file_year int, column_name string")
+    missing = P.missing_years(layouts)
+    assert [r.year for r in missing.collect()] == [2024]
+    with pytest.warns(RuntimeWarning, match="2024"):
+        P.warn_of_missing_years(missing)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-import os
+import random
 import re
 from collections import Counter
 
@@ -12,9 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orglink.plans import pipeline
-from orglink.plans.matching import build_registry_index, residue_texts, score_texts, similarity_join_load
-from orglink.plans.pipeline import Linkage
+from orglink.operators import tfidf
+from orglink.plans.matching import build_registry_index, score_texts, similarity_join_load
 
 STOP = {"the", "inc"}
 
@@ -93,15 +92,37 @@ def test_matches_dense_brute_force(spark, corpus, query):
         assert got[0] == rows[want_i][0]
 
 
-@settings(max_examples=15, deadline=None)
-@given(corpus=st.lists(texts, min_size=1, max_size=8), queries=st.lists(texts, min_size=1, max_size=4),
-       tau=st.sampled_from([0.3, 0.5, 0.7, 0.9]))
-def test_pruned_search_equals_full_search(spark, corpus, queries, tau):
-    index = build_registry_index(_registry(spark, [(t or "x", f"{i} main", "19000") for i, t in enumerate(corpus)]))
-    df = spark.createDataFrame([("name", "19", q) for q in queries], "field string, block string, text string")
-    full = {(r.text, r.match_text, r.similarity) for r in score_texts(df, index, tau=None).collect()}
-    pruned = {(r.text, r.match_text, r.similarity) for r in score_texts(df, index, tau=tau).collect()}
-    assert pruned == full
+@pytest.mark.parametrize("norm", [0.3, 0.7, 0.95, 2.0])
+def test_every_split_of_the_search_finds_the_best(spark, monkeypatch, norm):
+    """Wherever the first pass stops, and however terms are shared out, the winners are those of brute force."""
+    monkeypatch.setattr(tfidf, "FIRST_NORM", norm)
+    monkeypatch.setattr(tfidf, "TERM_ROWS", 20)
+    rng = random.Random(norm)
+    text = lambda: " ".join(rng.choices(["mercy", "grace", "hospital", "clinic", "church", "north", "main"], [9, 3, 9, 5, 2, 1, 1], k=rng.randint(1, 5)))
+    rows = [(text(), f"{i} main", "19000") for i in range(40)]
+    queries = sorted({text() for _ in range(60)})
+    got = _scores(spark, rows, [("19", q) for q in queries])
+    for query in queries:
+        want_i, want = _brute([r[0] for r in rows], query)
+        assert got["19", query] == (rows[want_i][0] if want else None, pytest.approx(want, abs=1e-9))
+
+
+def test_a_word_shared_by_all_texts_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "TERM_ROWS", 1000)
+    postings = lambda name: spark.range(200).selectExpr("'name' as field", "'19' as block", f"id as {name}", "'box' as term")
+    joined = tfidf._shared_terms(postings("q"), postings("r"), ["q"])
+    per_task = [r["count"] for r in joined.repartition("q").groupBy("q").count().collect()]
+    assert per_task == [200] * 200
+    # Small as these tables are, Spark would broadcast them and join all partitions into one.
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in plain.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name in plain:
+            spark.conf.unset(name)
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 40_000 / 2
 
 
 @settings(max_examples=10, deadline=None)
@@ -127,12 +148,3 @@ def test_join_load_counts_the_pairs_the_join_makes(spark, corpus, queries):
             hot = min(per_term, key=lambda t: (-per_term[t], t))
             want.add((block, sum(per_term.values()), hot, per_term[hot]))
     assert got == want
-
-
-def test_run_switches_to_pruned_search_on_large_blocks_with_equal_scores(spark, data_dir, monkeypatch):
-    folder = os.path.join(data_dir, "sf0.001")
-    full = Linkage.open(spark, folder, prefix_tau=None)
-    monkeypatch.setattr(pipeline, "AUTO_PRUNE_BLOCK_ROWS", 0)
-    auto = Linkage.open(spark, folder)
-    assert auto.prefix_bound(residue_texts(auto.residues())) == pipeline.AUTO_PRUNE_TAU
-    assert Counter(full.residue_scores().collect()) == Counter(auto.residue_scores().collect())
