@@ -12,13 +12,14 @@ import os
 import warnings
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orglink.functions.nulls import null_if_token
 from orglink.operators.harmonize import choose_sources, pick
 from orglink.sources.csv import cast_columns, read_csv_text, write_csv
-from orglink.sources.storage import new_run_dir, write_table
+from orglink.sources.delivered import directory_file, read_directory_lines
+from orglink.sources.storage import exists, new_run_dir, write_table
 
 # Header columns of each panel field, highest priority first.
 FIELD_PRIORITIES: dict[str, list[str]] = {
@@ -147,6 +148,18 @@ def build_directory_panel(directory: DataFrame, layouts: DataFrame) -> DataFrame
     return harmonize(lines, _layout_columns(layouts, "directory_"))
 
 
+def panel_of_files(spark: SparkSession, folder: str, expected: Iterable[int] = EXPECTED_YEARS) -> DataFrame:
+    """The seven fields of the panel from the ``directory_<year>.csv`` files in ``folder``.
+
+    Reads every expected year that has a file and warns of the others.
+    """
+    expected = [int(y) for y in expected]
+    years = [y for y in expected if exists(spark, directory_file(folder, y))]
+    warn_of_missing_years(spark.createDataFrame([(y,) for y in expected if y not in years], "year int"))
+    lines, available = read_directory_lines(spark, folder, years)
+    return harmonize(lines.withColumn("line_no", F.lit(None).cast("bigint")), available).drop("line_no")
+
+
 def crosswalk(directory: DataFrame, layouts: DataFrame, year: int = CROSSWALK_YEAR) -> DataFrame:
     """Distinct (ccn, name) pairs of one year's kept lines; a CCN may have several names."""
     ccn, name = CROSSWALK_COLUMNS

@@ -37,12 +37,16 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     return os.path.join(shared_dir(spark), "orglink", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever file system its path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table was fully written at ``path`` (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
