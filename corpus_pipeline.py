@@ -20,7 +20,7 @@ from orglink.llm.secrets import redact_secrets
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from the ``labels`` table."""
     net = learn_quality(docs, read_corpus(spark, folder, "labels"))
-    return score_quality(docs, net).where(F.col("score") >= GOOD_SCORE).select(*docs.columns)
+    return score_quality(docs, net, "__score").where(F.col("__score") >= GOOD_SCORE).select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -133,21 +133,21 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> C
     return train(features[is_good], features[~is_good], min(n_good / total, 0.99))
 
 
-def score_quality(docs: DataFrame, net: Classifier | None) -> DataFrame:
-    """``docs`` with ``score``, the chance that each whole text is good.
+def score_quality(docs: DataFrame, net: Classifier | None, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the chance that each whole text is good.
 
     A null text counts as empty.  Without a classifier every score is 1, so nothing is rejected.
-    All rows and columns stay; a column named ``score`` is replaced.
+    All rows stay, and all columns but one of that name.
     """
     if net is None:
-        return docs.withColumn("score", F.lit(1.0))
+        return docs.withColumn(column, F.lit(1.0))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         parts = [net.score(describe(data, offsets)) for _, data, offsets in text_slices(pa.Array.from_pandas(texts, type=pa.large_string()))]
         return pd.Series(np.concatenate(parts) if parts else np.empty(0))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:

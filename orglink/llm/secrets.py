@@ -149,11 +149,11 @@ def with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     trigrams = sorted({t for query in asked.values() for c in query for t in c})
     index = postings(docs.select(key.alias("key"), whole_text().alias("text")), trigrams)
     always = F.array(*[F.lit(k) for k, query in asked.items() if not query]).cast("array<string>")
-    found = candidates(index, rules).withColumnRenamed("key", "__key")
+    found = candidates(index, rules).select(F.col("key").alias("__key"), F.col("kinds").alias("__found"))
     return (
         docs.withColumn("__key", key).join(found, "__key", "left")
-        .withColumn("__kinds", F.concat(F.coalesce("kinds", F.array().cast("array<string>")), always))
-        .drop("__key", "kinds")
+        .withColumn("__kinds", F.concat(F.coalesce("__found", F.array().cast("array<string>")), always))
+        .drop("__key", "__found")
     )
 
 
