@@ -9,6 +9,8 @@ Layouts and the registry are static tables joined to each micro-batch.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,16 +91,24 @@ def start_tag_sink(tagged: DataFrame, table: str, checkpoint: str, once: bool =
 
 
 def start_rollup_sink(rollup: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep ``table`` equal to the running rollup.
+    """Publish the people whom each micro-batch changes; ``read_rollup`` gives the running rollup.
 
-    The aggregation state lives in the checkpoint; every micro-batch rewrites
-    the whole (per-person) result, so replaying a batch after a restart writes
-    the same table again instead of double counting.
+    The aggregation state lives in the checkpoint.  Every micro-batch has its own folder in
+    ``table``, so a batch replayed after a restart replaces itself instead of counting twice, and
+    readers always find the earlier batches.
     """
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
-    writer = (rollup.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (rollup.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def read_rollup(spark: SparkSession, table: str) -> DataFrame:
+    """The latest state of every person in a published rollup.
+
+    Flags, line counts and load times only ever grow, so the latest state is each column's maximum.
+    """
+    return spark.read.parquet(table).groupBy("npi").agg(*[F.max(c).alias(c) for c in ROLLUP_COLUMNS if c != "npi"])

@@ -30,6 +30,35 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch):
     got = spark.read.parquet(table).select(*P.PANEL_COLUMNS)
     want = P.build_directory_panel(lines, x.layouts())
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    lines_per_person = {r.npi: r.lines for r in spark.read.parquet(rollup_table).collect()}
+    lines_per_person = {r.npi: r.lines for r in S.read_rollup(spark, rollup_table).collect()}
     want_lines = {r.npi: r["count"] for r in want.where("npi IS NOT NULL").groupBy("npi").count().collect()}
     assert lines_per_person == want_lines
+
+
+def test_rollup_publishes_only_changed_people_and_survives_a_replay(spark, scratch):
+    source, table, ck = (os.path.join(scratch, p) for p in ("source", "table", "ck"))
+    schema = "npi string, nonprofit_hosp int, nonprofit_pgp int, loaded_at timestamp"
+    arrivals = [[("1", 0, 0, 1), ("2", 1, 0, 2)], [("1", 0, 1, 3), (None, 1, 1, 3)], [("3", 0, 0, 4), ("1", 0, 0, 2)]]
+    for rows in arrivals:
+        part = spark.createDataFrame(rows, "npi string, nonprofit_hosp int, nonprofit_pgp int, t long")
+        part.withColumn("loaded_at", F.timestamp_seconds("t")).drop("t").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        S.start_rollup_sink(S.person_rollup(stream), table, ck).awaitTermination()
+    published = spark.read.parquet(table)
+    per_batch = [{r.npi for r in published.where(F.col("batch") == b.batch).collect()}
+                 for b in published.select("batch").distinct().orderBy("batch").collect()]
+    assert per_batch == [{"1", "2"}, {"1"}, {"1", "3"}]
+    want = {("1", 0, 1, 3, 3), ("2", 1, 0, 1, 2), ("3", 0, 0, 1, 4)}
+
+    def state():
+        rows = S.read_rollup(spark, table).withColumn("t", F.unix_timestamp("last_loaded_at")).collect()
+        return {(r.npi, r.nonprofit_hosp, r.nonprofit_pgp, r.lines, r.t) for r in rows}
+
+    assert state() == want
+    # A stop between publishing and committing replays the last batch: forget its commit.
+    last = max(int(n) for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit())
+    for marker in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(ck, "commits", marker))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    S.start_rollup_sink(S.person_rollup(stream), table, ck).awaitTermination()
+    assert state() == want
