@@ -24,11 +24,6 @@ def lenient_double(column: Column | str) -> Column:
     return F.when(~F.isnan(parsed), parsed)
 
 
-def as_flag(condition: Column) -> Column:
-    """A non-null 0/1 integer from a boolean; null counts as 0."""
-    return F.coalesce(condition, F.lit(False)).cast("int")
-
-
 def any_flag(*flags: Column | str) -> Column:
     """OR of 0/1 indicators, counting missing as 0."""
     cols = [F.coalesce(F.col(f) if isinstance(f, str) else f, F.lit(0)) for f in flags]

@@ -6,7 +6,7 @@ name column, the match thresholds and the acceptance policy.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Callable
 
 from pyspark.sql import Column
@@ -65,4 +65,8 @@ COMPANY = Channel(
 )
 
 CHANNELS: tuple[Channel, ...] = (HOSPITAL, GROUP, COMPANY)
-BY_NAME: dict[str, Channel] = {c.name: c for c in CHANNELS}
+
+
+def match_rules() -> str:
+    """The thresholds and acceptance rules of all channels, as text that changes when one of them does."""
+    return repr([[(f.name, getattr(ch, f.name)) for f in fields(ch) if f.name != "normalizer"] for ch in CHANNELS])

@@ -51,7 +51,8 @@ def _roster_side(roster: DataFrame, ch: Channel) -> DataFrame:
                        F.col("line_no").alias("r_line"))
 
 
-def _panel_side(panel: DataFrame, ch: Channel) -> DataFrame:
+def listed_people(panel: DataFrame, ch: Channel) -> DataFrame:
+    """The people whom each directory entity of the channel lists, per year and without repeats."""
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ch.panel_required])
     rows = panel.where(cond).withColumn("entity_name", entity_key(ch.entity_field))
     rows = first_per_group(rows, ["year", "entity_name", *ch.panel_dedupe], _PANEL_ORDER_IN_YEAR)
@@ -62,9 +63,9 @@ def _panel_side(panel: DataFrame, ch: Channel) -> DataFrame:
     )
 
 
-def channel_pairs(roster: DataFrame, panel: DataFrame, ch: Channel) -> DataFrame:
-    """Roster/panel row pairs of one channel after the per-year dedupes."""
-    return shared_member_pairs(_roster_side(roster, ch), _panel_side(panel, ch), ["year", "npi"])
+def channel_pairs(roster: DataFrame, listed: DataFrame, ch: Channel) -> DataFrame:
+    """Pairs of a roster row and a row of ``listed_people`` that name the same person in the same year."""
+    return shared_member_pairs(_roster_side(roster, ch), listed, ["year", "npi"])
 
 
 def channel_votes(pairs: DataFrame, ids: DataFrame, ch: Channel) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import warnings
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orglink.functions.nulls import null_if_token
@@ -188,18 +188,26 @@ def affiliation_lines(affiliations: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def _scattered(key: str, number: Column) -> Column:
+    """A join key equal only to the same non-null ``key``; rows without one are spread out by ``number``."""
+    return F.struct(F.col(key).alias("key"), F.when(F.col(key).isNull(), number).alias("number"))
+
+
 def _backfilled_lines(directory: DataFrame, layouts: DataFrame, affiliations: DataFrame,
                       years: Iterable[int]) -> DataFrame:
     """Kept lines of the backfill years, fanned out by affiliations and crosswalk names."""
     years = list(years)
     lines = kept_lines(directory.where(F.col("file_year").isin(years)), layouts)
-    lines = lines.withColumn("__npi", null_if_token("npi"))
+    no_number = F.lit(None).cast("bigint")
+    lines = lines.withColumn("__npi", null_if_token("npi")).withColumn("__person", _scattered("__npi", F.col("line_no")))
     aff = affiliation_lines(affiliations.where(F.col("file_year").isin(years)), layouts)
-    aff = aff.select(F.col("year").alias("file_year"), F.col("npi").alias("__npi"), "aff_line_no", "ccn")
-    with_aff = lines.join(aff, ["file_year", "__npi"], "left")
-    with_names = with_aff.join(crosswalk(directory, layouts), "ccn", "left")
+    aff = aff.where(F.col("npi").isNotNull()).select(
+        F.col("year").alias("file_year"), _scattered("npi", no_number).alias("__person"), "aff_line_no", "ccn")
+    with_aff = lines.join(aff, ["file_year", "__person"], "left").withColumn("__ccn", _scattered("ccn", F.col("line_no")))
+    names = crosswalk(directory, layouts).select(_scattered("ccn", no_number).alias("__ccn"), "xw_name")
+    with_names = with_aff.join(names, "__ccn", "left")
     target_ccn, target_name = BACKFILL_TARGETS
-    return with_names.drop(target_ccn, target_name, "__npi").select(
+    return with_names.drop(target_ccn, target_name, "__npi", "__person", "__ccn").select(
         "*", F.col("ccn").alias(target_ccn), F.col("xw_name").alias(target_name)
     ).drop("ccn", "xw_name")
 

@@ -21,7 +21,7 @@ from orglink.plans import matching as M
 from orglink.plans import panel as P
 from orglink.plans import residues as R
 from orglink.plans import tagging as T
-from orglink.plans.channels import CHANNELS, HOSPITAL, Channel
+from orglink.plans.channels import CHANNELS, HOSPITAL, Channel, match_rules
 from orglink.plans.registry import registry_match_rows, registry_names
 from orglink.plans.roster import extract_roster
 from orglink.sources.extracts import Extracts
@@ -51,8 +51,14 @@ class Linkage:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, root: str | None = None, **kw) -> "Linkage":
-        """A run over ``folder`` whose stages are written under ``root`` (fresh if omitted)."""
-        return cls(Extracts(spark, folder), StageStore(spark, root or new_run_dir(spark)), **kw)
+        """A run over ``folder`` whose stages are written under ``root`` (fresh if omitted).
+
+        An earlier run's ``root`` is resumed; ``ValueError`` if that run had other extracts, stop
+        words or match rules.
+        """
+        run = cls(Extracts(spark, folder), StageStore(spark, root or new_run_dir(spark)), **kw)
+        run.store.claim({"extracts": folder, "stop words": " ".join(sorted(run.stop_words)), "match rules": match_rules()})
+        return run
 
     def _stage(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None,
                columns: list[str] | None = None, stored: bool = True) -> DataFrame:
@@ -95,7 +101,9 @@ class Linkage:
         return self._stage("directory_entity_ids", lambda: L.directory_entity_ids(self.panel()))
 
     def pairs(self, ch: Channel) -> DataFrame:
-        return self._stage(f"pairs_{ch.name}", lambda: L.channel_pairs(self.roster(), self.panel(), ch))
+        # The group and company channels link to the same entities, listed once.
+        listed = self._stage(f"listed_{ch.entity_space}", lambda: L.listed_people(self.panel(), ch))
+        return self._stage(f"pairs_{ch.name}", lambda: L.channel_pairs(self.roster(), listed, ch))
 
     def votes(self, ch: Channel) -> DataFrame:
         return self._stage(f"votes_{ch.name}", lambda: L.channel_votes(self.pairs(ch), self.entity_ids(), ch))
@@ -202,7 +210,6 @@ class Linkage:
 
     def run_all(self) -> DataFrame:
         """Compute every stage in order and write the audit reports; return the person flags."""
-        self.backfill()
         self.panel()
         self.roster()
         for ch in CHANNELS:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from orglink.functions.scores import any_flag
 from orglink.plans.channels import COMPANY, GROUP, HOSPITAL, CHANNELS
-from orglink.plans.residues import RESIDUE_COLUMNS
 
 DIRECTORY_FLAGS = ("nonprofit_hosp", "nonprofit_pgp")
 ROSTER_FLAGS = ("nonprofit_hosp", "nonprofit_pgp", "nonprofit_company1")
@@ -55,31 +54,45 @@ def linked_in_registry(links: DataFrame, key: str, name: str, names: DataFrame)
     return _values(hit, F.col(key), "__key")
 
 
-def tag_roster(roster: DataFrame, links: dict[str, DataFrame], accepted: dict[str, DataFrame],
-               names: DataFrame) -> DataFrame:
-    """Roster rows with one flag per channel: link evidence OR accepted fuzzy evidence."""
-    cols = roster.columns
-    up = F.upper
+def roster_evidence(links: dict[str, DataFrame], accepted: dict[str, DataFrame], names: DataFrame) -> DataFrame:
+    """(field, value, one flag per channel): the roster values that prove a nonprofit, each once.
+
+    ``field`` names the roster column; names and streets are in upper case, link keys are unchanged.
+    """
     h, g, c = accepted[HOSPITAL.name], accepted[GROUP.name], accepted[COMPANY.name]
-    evidence = [
-        ("__h_link", F.col("code7"), linked_in_registry(links[HOSPITAL.name], "code7", "hosp_name", names)),
-        ("__h_name", up("expl7"), _values(h, up("expl7"), "v")),
-        ("__h_street", up("address1"), _values(h, up("address1"), "v")),
-        ("__g_link", F.col("code3"), linked_in_registry(links[GROUP.name], "code3", "org_name", names)),
-        ("__g_name", up("expl3"), _values(g, up("expl3"), "v")),
-        ("__c_link", F.col("company1"), linked_in_registry(links[COMPANY.name], "company1", "org_name", names)),
-        ("__c_name", up("company1"), _values(c, up("best_match_name"), "v")),
-        ("__c_street", up("address1"), _values(c, up("best_match_address"), "v")),
+    found = [
+        ("code7", "nonprofit_hosp", linked_in_registry(links[HOSPITAL.name], "code7", "hosp_name", names)),
+        ("expl7", "nonprofit_hosp", _values(h, F.upper("expl7"), "v")),
+        ("address1", "nonprofit_hosp", _values(h, F.upper("address1"), "v")),
+        ("code3", "nonprofit_pgp", linked_in_registry(links[GROUP.name], "code3", "org_name", names)),
+        ("expl3", "nonprofit_pgp", _values(g, F.upper("expl3"), "v")),
+        ("company1", "nonprofit_company1", linked_in_registry(links[COMPANY.name], "company1", "org_name", names)),
+        ("company1_upper", "nonprofit_company1", _values(c, F.upper("best_match_name"), "v")),
+        ("address1", "nonprofit_company1", _values(c, F.upper("best_match_address"), "v")),
     ]
-    out = roster
-    for flag, value, values in evidence:
-        out = flag_membership(out, value, values, flag)
-    return out.select(
-        *cols,
-        any_flag("__h_link", "__h_name", "__h_street").alias("nonprofit_hosp"),
-        any_flag("__g_link", "__g_name").alias("nonprofit_pgp"),
-        any_flag("__c_link", "__c_name", "__c_street").alias("nonprofit_company1"),
-    )
+    rows = [values.select(F.lit(field).alias("field"), F.col(values.columns[0]).alias("value"),
+                          *[F.lit(int(f == flag)).alias(f) for f in ROSTER_FLAGS])
+            for field, flag, values in found]
+    return reduce(DataFrame.unionByName, rows).groupBy("field", "value").agg(
+        *[F.max(f).alias(f) for f in ROSTER_FLAGS])
+
+
+def tag_roster(roster: DataFrame, links: dict[str, DataFrame], accepted: dict[str, DataFrame],
+               names: DataFrame) -> DataFrame:
+    """Roster rows with one flag per channel: link evidence OR accepted fuzzy evidence.
+
+    Each line's values become narrow rows that meet the evidence in one join; only lines with
+    evidence come back to the roster, by their ``line_no``.
+    """
+    fields = {"code7": F.col("code7"), "expl7": F.upper("expl7"), "code3": F.col("code3"), "expl3": F.upper("expl3"),
+              "company1": F.col("company1"), "company1_upper": F.upper("company1"), "address1": F.upper("address1")}
+    values = roster.select("line_no", F.explode(F.array(*[
+        F.struct(F.lit(field).alias("field"), value.alias("value")) for field, value in fields.items()
+    ])).alias("v")).select("line_no", "v.*").where(F.col("value").isNotNull())
+    proven = values.join(roster_evidence(links, accepted, names), ["field", "value"]).groupBy("line_no").agg(
+        *[F.max(f).alias(f) for f in ROSTER_FLAGS])
+    return roster.join(proven, "line_no", "left").select(
+        *roster.columns, *[F.coalesce(F.col(f), F.lit(0)).alias(f) for f in ROSTER_FLAGS])
 
 
 def present_flags(df: DataFrame, expected: tuple[str, ...]) -> list[str]:
@@ -209,37 +222,26 @@ def nonprofit_gradyear_regression(people_flags: DataFrame) -> DataFrame:
     """Least-squares fit of each nonprofit outcome on graduation year.
 
     Outcomes are 'any' (any of the five flags) and each flag; people without a
-    graduation year are left out.  The fit is computed from one distributed
-    aggregation of sums, so it scales with the people table.  Columns: outcome,
+    graduation year are left out.  The fit is one distributed
+    aggregation, so it scales with the people table.  Columns: outcome,
     n, mean_outcome, slope, intercept, r_squared, slope_se.
     """
-    anyf = F.greatest(*[F.col(f) for f in PERSON_FLAGS])
+    anyf = any_flag(*PERSON_FLAGS)
     outcomes = [("any", anyf), *[(f, F.col(f)) for f in PERSON_FLAGS]]
     rows = people_flags.where(F.col("grad_year").isNotNull()).select(
         F.col("grad_year").cast("double").alias("x"),
         F.explode(F.array(*[F.struct(F.lit(n).alias("outcome"), e.cast("double").alias("y"))
                             for n, e in outcomes])).alias("o"),
     ).select("o.outcome", "x", "o.y")
-    s = rows.groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
+    fits = rows.groupBy("outcome").agg(
+        F.regr_count("y", "x").alias("n"), F.avg("y").alias("mean_outcome"), F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"), F.regr_r2("y", "x").alias("r2"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
     )
-    n = F.col("n").cast("double")
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    syy_c = F.col("syy") - F.col("sy") * F.col("sy") / n
-    slope = F.when(sxx_c > 0, sxy_c / sxx_c)
-    intercept = (F.col("sy") - slope * F.col("sx")) / n
-    rss = syy_c - slope * sxy_c
-    return s.select(
-        "outcome", "n", (F.col("sy") / n).alias("mean_outcome"),
-        slope.alias("slope"), intercept.alias("intercept"),
-        F.when(syy_c > 0, 1 - rss / syy_c).alias("r_squared"),
-        F.when((F.col("n") > 2) & (sxx_c > 0), F.sqrt(F.greatest(rss, F.lit(0.0)) / (n - 2) / sxx_c)).alias("slope_se"),
+    # Residual variance of the slope; a constant outcome has no share of variance to explain.
+    spread = F.col("syy") * (1 - F.col("r2")) / (F.col("n") - 2) / F.col("sxx")
+    return fits.select(
+        "outcome", "n", "mean_outcome", "slope", "intercept",
+        F.when(F.col("syy") > 0, F.col("r2")).alias("r_squared"),
+        F.when((F.col("n") > 2) & (F.col("sxx") > 0), F.sqrt(F.greatest(spread, F.lit(0.0)))).alias("slope_se"),
     )
-
-
-def residue_rows_of(residues: DataFrame, channel: str) -> DataFrame:
-    """One channel's residue rows."""
-    return residues.where(F.col("channel") == channel).select(*RESIDUE_COLUMNS)

@@ -80,6 +80,17 @@ class StageStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def claim(self, settings: dict[str, str]) -> None:
+        """Record what this folder's stages are made from; refuse a folder made from something else."""
+        path = self.path("run_settings")
+        if is_complete(self.spark, path):
+            earlier = {r.name: r.value for r in self.spark.read.parquet(path).collect()}
+            changed = sorted(k for k in earlier.keys() | settings.keys() if earlier.get(k) != settings.get(k))
+            if changed:
+                raise ValueError(f"{self.root} holds a run with other settings: {', '.join(changed)}")
+        else:
+            write_table(self.spark.createDataFrame(list(settings.items()), "name string, value string").coalesce(1), path)
+
     def get(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         path = self.path(name)
         if not is_complete(self.spark, path):

@@ -29,7 +29,7 @@ def roster_rows(spark, rows):
 
 def _link(spark, panel, roster, ch=HOSPITAL):
     ids = L.directory_entity_ids(panel)
-    pairs = L.channel_pairs(roster, panel, ch)
+    pairs = L.channel_pairs(roster, L.listed_people(panel, ch), ch)
     votes = L.channel_votes(pairs, ids, ch)
     winners = L.channel_winners(votes)
     return votes, winners, L.channel_links(pairs, winners, ch)
