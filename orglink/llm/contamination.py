@@ -43,7 +43,7 @@ ANSWER_PART = 0.25
 
 @dataclass
 class Index:
-    """Items by their word hashes, the vocabulary they span, and the latent space."""
+    """Items by their words' places in the vocabulary that they span, and the latent space."""
 
     item_ids: list
     items: list[np.ndarray]
@@ -137,7 +137,7 @@ def _item_matrix(index: Index) -> np.ndarray:
     """The items' TF-IDF vectors, each of length 1."""
     matrix = np.zeros((len(index.items), len(index.vocabulary)), dtype=np.float32)
     for row, item in zip(matrix, index.items):
-        np.add.at(row, index.places(item), index.weights[index.places(item)])
+        np.add.at(row, item, index.weights[item])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -149,7 +149,8 @@ def fit_index(docs: DataFrame, items: pd.DataFrame, rank: int = RANK) -> Index:
         words = _words(data, offsets)
         found += [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
     vocabulary = np.unique(np.concatenate(found))
-    index = Index(items["item_id"].tolist(), found, vocabulary, np.ones(len(vocabulary), np.float32), 1.0)
+    placed = [np.searchsorted(vocabulary, item) for item in found]
+    index = Index(items["item_id"].tolist(), placed, vocabulary, np.ones(len(vocabulary), np.float32), 1.0)
     counted = docs.select("text").mapInArrow(_count_words(index), "word long, held long").groupBy("word").agg(F.sum("held").alias("held")).toPandas()
     held = np.zeros(len(vocabulary))
     held[counted["word"]] = counted["held"]
@@ -178,6 +179,11 @@ def fit_index(docs: DataFrame, items: pd.DataFrame, rank: int = RANK) -> Index:
     return index
 
 
+def answer_of(item: np.ndarray) -> np.ndarray:
+    """The last part of an item, its answer."""
+    return item[-max(1, round(ANSWER_PART * len(item))):]
+
+
 def common_share(item: np.ndarray, text: np.ndarray) -> tuple[float, float]:
     """The share of an item's words in the longest common subsequence with a text; the same for its answer.
 
@@ -195,7 +201,7 @@ def common_share(item: np.ndarray, text: np.ndarray) -> tuple[float, float]:
             row = (row + met | row - met) & every
         return len(words) - row.bit_count()
 
-    answer = item[-max(1, round(ANSWER_PART * len(item))):].tolist()
+    answer = answer_of(item).tolist()
     return length(item.tolist()) / len(item), length(answer) / len(answer)
 
 
@@ -204,6 +210,8 @@ def find_leaks(index: Index, data: np.ndarray, offsets: np.ndarray) -> list[tupl
     words = _words(data, offsets)
     start, end, length, places = _near_passages(index, words)
     best: dict[tuple[int, int], tuple[float, float]] = {}
+    # Marks the words around a passage; the last mark is for words that no item has.
+    near = np.zeros(len(index.vocabulary) + 1, dtype=bool)
     for at in range(0, len(start), 1024):
         part = slice(at, at + 1024)
         vectors = _sums(index, index.basis, start[part], end[part], places)[0] / length[part, None]
@@ -215,7 +223,14 @@ def find_leaks(index: Index, data: np.ndarray, offsets: np.ndarray) -> list[tupl
             size = len(index.items[item])
             low = max(start[at + passage] - size, words.first[text])
             high = min(end[at + passage] + size, words.first[text + 1])
-            share, answer = common_share(index.items[item], words.hashes[low:high])
+            around = places[low:high]
+            near[around] = True
+            held = near[index.items[item]]
+            near[around] = False
+            # A common subsequence is never longer than the item's words that occur there at all.
+            if min(np.count_nonzero(part) / len(part) for part in (held, answer_of(held))) < COMMON:
+                continue
+            share, answer = common_share(index.items[item], around)
             if share >= COMMON and answer >= COMMON:
                 best[text, int(item)] = float(cosines[passage, item]), share
     return [(*key, *value) for key, value in sorted(best.items())]
