@@ -25,7 +25,7 @@ from orglink.llm.corpus import read_corpus, uniform
 from orglink.llm.words import PUNCTUATION, Words, split_words, text_slices
 
 PASSAGE = 32
-STEP = 16
+STEP = PASSAGE // 2
 RANK = 512
 # Directions of the latent space beyond one for each item.
 LATENT_TOPICS = 56
@@ -84,8 +84,22 @@ def _sums(index: Index, matrix: np.ndarray, start: np.ndarray, end: np.ndarray,
     owner = np.repeat(np.arange(len(start)), sizes)
     word = places[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + start[owner]]
     owner, word = owner[word >= 0], word[word >= 0]
-    first = np.searchsorted(owner, np.arange(len(start)))
-    return np.add.reduceat(matrix[word] * index.weights[word, None], first, axis=0), word, owner
+    total = np.zeros((len(start), matrix.shape[1]), dtype=matrix.dtype)
+    if len(word):
+        found, first = np.unique(owner, return_index=True)
+        total[found] = np.add.reduceat(matrix[word] * index.weights[word, None], first, axis=0)
+    return total, word, owner
+
+
+def _latent_vectors(index: Index, start: np.ndarray, end: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each passage in the latent space; the half that two neighbours share is summed once."""
+    two = start + STEP < end
+    halves, first, at = np.unique(np.r_[start, start[two] + STEP], return_index=True, return_inverse=True)
+    ends = np.r_[np.minimum(start + STEP, end), end[two]][first]
+    sums = _sums(index, index.basis, halves, ends, places)[0]
+    vectors = sums[at[:len(start)]]
+    vectors[two] += sums[at[len(start):]]
+    return vectors
 
 
 def _count_words(index: Index) -> Callable:
@@ -214,7 +228,7 @@ def find_leaks(index: Index, data: np.ndarray, offsets: np.ndarray) -> list[tupl
     near = np.zeros(len(index.vocabulary) + 1, dtype=bool)
     for at in range(0, len(start), 1024):
         part = slice(at, at + 1024)
-        vectors = _sums(index, index.basis, start[part], end[part], places)[0] / length[part, None]
+        vectors = _latent_vectors(index, start[part], end[part], places) / length[part, None]
         cosines = vectors @ index.latent.T
         for passage, item in zip(*np.nonzero(cosines >= NEAR)):
             text = int(np.searchsorted(words.first, start[at + passage], side="right")) - 1
