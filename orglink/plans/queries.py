@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orglink.functions.nulls import normalize_null_tokens
+from orglink.plans import careers as C
 from orglink.plans import links as L
 from orglink.plans import matching as M
 from orglink.plans import panel as P
@@ -286,3 +287,24 @@ def share_by_graduation_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def graduation_year_regression(spark: SparkSession, folder: str) -> DataFrame:
     return T.nonprofit_gradyear_regression(_run(spark, folder).tagged_people())
+
+
+# People over the years -------------------------------------------------------------
+
+def debt_and_employment(spark: SparkSession, folder: str) -> DataFrame:
+    """Debt and nonprofit employment per person and roster year, written as a table."""
+    run = _run(spark, folder, "tagged_roster")
+    panel = C.debt_employment_panel(run.tagged_roster(), run.x.roster(), run.tagged_directory(), run.x.people())
+    return run.store.get("debt_employment_panel", lambda: panel)
+
+
+def career_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in and out of nonprofit employment per person."""
+    run = _run(spark, folder)
+    return C.nonprofit_career_spells(run.tagged_directory(), run.tagged_roster())
+
+
+def name_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged directory names by area, with the registry organizations of that name nearby."""
+    run = _run(spark, folder)
+    return C.registry_name_locations(run.tagged_directory(), run.x.registry())
