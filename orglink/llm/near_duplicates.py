@@ -3,10 +3,11 @@
 1. Each document becomes the set of its runs of five words, and the set a MinHash signature.
    Documents with equal sets are one from here on.
 2. The signature is read in several orders, the trees.  Documents that agree on the first
-   values of an order are neighbours in it.  Where too many agree, the region is read deeper,
-   value by value, until it is small enough.
+   values of an order are neighbours in it and form a region.
 3. Neighbours whose whole signatures look similar are linked, and the links' connected
-   components are clusters: any two documents that are similar enough fall into one.
+   components are clusters: any two documents that are similar enough fall into one.  In a
+   large region most are often copies of one text, so all are first measured against one
+   document; those that are left are compared block by block.
 4. Inside each cluster the full sets are compared, large clusters block by block, and the
    exact links give the final components.
 
@@ -16,6 +17,7 @@ Tasks emit a spanning forest of the links they find, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ TREE_VALUES = 8
 VALUES = TREES * TREE_VALUES
 # Every tree starts with this many values; two sets of similarity s agree on them with chance s**3.
 FIRST_DEPTH = 3
-# A region with more documents is read one value deeper.
+# A region with more documents is measured against one of them first, then compared in blocks of this size.
 REGION_ROWS = 1000
 # How far an estimate from the signatures may fall short: over five standard errors.
 MARGIN = 0.2
@@ -150,25 +152,48 @@ def _alike(least: float) -> Callable:
     return link
 
 
-def regions(distinct: DataFrame) -> DataFrame:
-    """Documents (``low``, ``regions``, ``signature``) by region of every tree, small enough to compare."""
-    ready = None
-    rows = distinct.select("low", F.posexplode("regions").alias("tree", "region"))
-    depth = FIRST_DEPTH
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On how many values each document's signature agrees with that of its region's first document."""
+    for batch in batches:
+        own, first = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint8).reshape(-1, VALUES) for c in ("signature", "pivot"))
+        common = pa.array(np.count_nonzero(own == first, axis=1), pa.int64())
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("low", "region", "first", "size")), common], names=["low", "region", "first", "was", "common"])
+
+
+def _spread(spark: SparkSession) -> int:
+    """Most blocks of one group: enough pairs of blocks to keep every task busy."""
+    return int(np.ceil((8 * partitions(spark)) ** 0.5))
+
+
+def near_links(distinct: DataFrame, least: float) -> DataFrame:
+    """Links (``src``, ``dst``) that join any two neighbours whose signatures agree on the share ``least``.
+
+    In a large region, documents that agree so far with the first one are done with once it is
+    linked to all that may be near them: if two signatures each differ from a third in few
+    values, they differ from each other in no more than the sum.
+    """
+    signatures = distinct.select("low", "signature")
+    rows = distinct.select("low", F.explode("regions").alias("region"), F.lit(None).cast("long").alias("was"))
+    cells, links = [], []
     while True:
-        sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("low").alias("first")).where("size > 1")
         shared = stored(rows.join(sizes, "region"), "regions")
-        small = shared.where(F.col("size") <= REGION_ROWS).select("low", "region")
-        ready = small if ready is None else ready.unionByName(small)
-        large = shared.where(F.col("size") > REGION_ROWS)
-        if depth == VALUES or large.isEmpty():
-            return ready.join(distinct.select("low", "signature"), "low")
-        # The order of a tree goes on through the values of the next trees.
-        value = F.expr(f"substring(signature, (tree * {TREE_VALUES} + {depth}) % {VALUES} + 1, 1)")
-        rows = large.join(distinct.select("low", "signature"), "low").select(
-            "low", "tree", F.xxhash64("region", value).alias("region")
-        )
-        depth += 1
+        # The first document serves as long as each one takes at least half of its region away.
+        again = (F.col("size") > REGION_ROWS) & (F.col("was").isNull() | (2 * F.col("size") <= F.col("was")))
+        blocks = F.least(F.ceil(F.col("size") / REGION_ROWS), F.lit(_spread(distinct.sparkSession))).cast("int")
+        dealt = shared.where(~again).withColumn("blocks", blocks).withColumn("block", _block())
+        cells.append(dealt.select("low", F.explode(_cells_of("region")).alias("region")))
+        large = shared.where(again)
+        if large.isEmpty():
+            break
+        signed = large.join(signatures, "low")
+        pivots = signed.where("low = first").select("region", F.col("signature").alias("pivot"))
+        measured = stored(signed.join(pivots, "region").select("low", "region", "first", "size", "signature", "pivot").mapInArrow(
+            _measure, "low long, region long, first long, was long, common long"), "measured")
+        links.append(measured.where(F.col("common") >= (2 * least - 1) * VALUES).select(F.col("first").alias("src"), F.col("low").alias("dst")))
+        rows = measured.where(F.col("common") < least * VALUES).select("low", "region", "was")
+    compared = reduce(DataFrame.unionByName, cells).join(signatures, "low")
+    return reduce(DataFrame.unionByName, links, _by_group(compared, "region", _alike(least)))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,17 +260,25 @@ def _by_group(df: DataFrame, column: str, link: Callable) -> DataFrame:
     return dealt.mapInArrow(link, "src long, dst long")
 
 
-def _cells(members: DataFrame) -> DataFrame:
-    """Deal each cluster's documents into cells; any two of a cluster meet in one of them."""
-    spread = int(np.ceil((8 * partitions(members.sparkSession)) ** 0.5))
-    blocks = F.greatest(F.ceil(F.col("runs_in") / BLOCK_RUNS), F.least(F.ceil(F.col("rows_in") / BLOCK_ROWS), F.lit(spread)))
-    sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("runs_in"), F.count(F.lit(1)).alias("rows_in"))
-    placed = members.join(sizes.select("cluster", blocks.cast("int").alias("blocks")), "cluster")
-    return placed.withColumn("block", F.pmod(F.xxhash64("low"), F.col("blocks")).cast("int"))
+def _block() -> Column:
+    """The block of its group, one of ``blocks``, that a document falls into."""
+    return F.pmod(F.xxhash64("low"), F.col("blocks")).cast("int")
 
 
-def _cell(i: Column) -> Column:
-    return F.xxhash64("cluster", F.least("block", i), F.greatest("block", i))
+def _cells_of(group: str) -> Column:
+    """The cells of a document, one for its block with each block; any two of a group meet in one of them."""
+    return F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.xxhash64(group, F.least("block", i), F.greatest("block", i))
+    )
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each cluster's documents into blocks."""
+    spread = F.lit(_spread(members.sparkSession))
+    blocks = F.greatest(F.ceil(F.col("runs_in") / BLOCK_RUNS), F.least(F.ceil(F.col("rows_in") / BLOCK_ROWS), spread))
+    sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("runs_in"), F.count(F.lit(1)).alias("rows_in"))
+    placed = members.join(sizes.select("cluster", blocks.cast("int").alias("blocks")), "cluster")
+    return placed.withColumn("block", _block())
 
 
 def duplicate_components(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -266,9 +299,9 @@ def duplicate_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = stored(named.groupBy("name").agg(first).select(
         "name", F.col("f.key").alias("low"), "f.n_shingles", "f.regions", "f.signature"), "sets")
 
-    near = _by_group(regions(distinct), "region", _alike(percent / 100 - MARGIN))
+    near = near_links(distinct, percent / 100 - MARGIN)
     clusters = connected_components(near.where("src != dst")).select(F.col("node").alias("low"), F.col("component").alias("cluster"))
-    members = stored(_cells(distinct.select("low", "name", "n_shingles").join(clusters, "low")), "clusters")
+    members = stored(_in_blocks(distinct.select("low", "name", "n_shingles").join(clusters, "low")), "clusters")
     # Members grow with the corpus, so this join merges at every size rather than broadcast them.
     sets = (
         texts.join(members.select("low", "name", "cluster").hint("merge"), F.col("key") == F.col("low"))
@@ -276,7 +309,7 @@ def duplicate_components(docs: DataFrame, percent: int = 80) -> DataFrame:
         .mapInArrow(_sets, "low long, cluster long, runs binary")
     )
     cells = sets.join(members.select("low", "blocks", "block").distinct(), "low").select(
-        "low", "runs", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), _cell)).alias("cell")
+        "low", "runs", F.explode(_cells_of("cluster")).alias("cell")
     )
     links = _by_group(cells, "cell", _exact(percent)).where("src != dst")
     labels = connected_components(links)

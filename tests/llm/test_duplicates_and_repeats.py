@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -44,13 +45,29 @@ def test_components_equal_brute_force(docs, rows):
         assert all(r.kept == (k == label[k]) for k, r in found.items())
 
 
-def test_large_groups_are_read_deeper_and_compared_in_blocks(docs, rows, monkeypatch):
+def test_large_groups_are_compared_in_blocks(docs, rows, monkeypatch):
     monkeypatch.setattr(nd, "REGION_ROWS", 2)
     monkeypatch.setattr(nd, "BLOCK_ROWS", 2)
     found = {r.doc_id: r.component_id for r in nd.duplicate_components(docs, 85).collect()}
     assert found == _components(_sets(rows), 85)
 
 
+def test_no_copy_of_a_large_group_is_lost(spark, monkeypatch):
+    """Made-up texts: three families, each of copies that differ in a word."""
+    monkeypatch.setattr(nd, "REGION_ROWS", 10)
+    rng, texts = random.Random(5), []
+    for size in (150, 60, 40):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        for _ in range(size):
+            copy = list(base)
+            copy[rng.randrange(200)] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    found = {r.doc_id: r.component_id for r in nd.duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()}
+    assert found == _components(_sets(rows), 85)
+    assert set(found.values()) == {0, 150, 210}
+
+
 def test_near_duplicates_of_odd_tables(no_docs, unnamed_docs):
     assert nd.duplicate_components(no_docs).count() == 0
     found = nd.duplicate_components(unnamed_docs).collect()
