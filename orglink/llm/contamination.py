@@ -1,11 +1,13 @@
 """Documents that hold benchmark items, found by latent semantic retrieval.
 
-1. Documents are read as overlapping passages of ``PASSAGE`` words, weighted by TF-IDF with
-   document frequencies from the whole corpus.
+1. Documents are read as overlapping passages of ``PASSAGE`` words, weighted by TF-IDF.  The
+   items' words have their document frequencies in the whole corpus; any other word counts as
+   one that is found nowhere else.
 2. A randomised singular value decomposition of the passages, multiplied out in Spark tasks,
    gives a latent space.  It is fitted on a sample of documents and on the items themselves.
-3. In that space each passage of every document is compared with every item.  A passage whose
-   weight lies mostly in words that no item has cannot come near one and is passed over.
+3. In that space each passage of every document is compared with every item.  A passage is a
+   candidate if it points the same way as the item, or if it may hold enough of the item's own
+   words, whatever stands around them: a short item is a small part of its passage.
 4. A candidate counts as a leak if the longest common subsequence of words with the text around
    the passage covers enough of the item, and enough of its last part, the answer.
 """
@@ -52,6 +54,8 @@ class Index:
     rare: float
     basis: np.ndarray | None = None
     latent: np.ndarray | None = None
+    # For each item, the least product with a passage that holds the share ``COMMON`` of its words.
+    enough: np.ndarray | None = None
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each word in the vocabulary, -1 for other words."""
@@ -74,7 +78,10 @@ def _near_passages(index: Index, words: Words) -> tuple[np.ndarray, np.ndarray,
     start = np.repeat(words.first[:-1], passages) + STEP * nth
     end = np.minimum(start + PASSAGE, np.repeat(words.first[1:], passages))
     length = full[end] - full[start]
-    keep = known[end] - known[start] >= NEAR**2 * length
+    least = NEAR**2 * length
+    if index.enough is not None:
+        least = np.minimum(least, index.enough.min() ** 2)
+    keep = known[end] - known[start] >= least
     return start[keep], end[keep], np.sqrt(length[keep]), places
 
 
@@ -155,6 +162,17 @@ def _item_matrix(index: Index) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _enough(index: Index) -> np.ndarray:
+    """The products that passages reach with the lightest words that make up ``COMMON`` of each item."""
+    found = []
+    for item in index.items:
+        square = np.sort(index.weights[item].astype(np.float64) ** 2)
+        length = np.linalg.norm(np.bincount(item) * index.weights[:item.max() + 1])
+        found.append(square[:int(np.ceil(COMMON * len(item)))].sum() / length)
+    # A little less, for rounding.
+    return 0.99 * np.array(found)
+
+
 def fit_index(docs: DataFrame, items: pd.DataFrame, rank: int = RANK) -> Index:
     """Weigh the items' words over all ``docs`` and fit the latent space; items must have words."""
     n_docs = docs.count()
@@ -190,6 +208,7 @@ def fit_index(docs: DataFrame, items: pd.DataFrame, rank: int = RANK) -> Index:
     index.basis = np.ascontiguousarray(space @ vectors[:, np.argsort(-values)[:rank]].astype(np.float32))
     latent = own @ index.basis
     index.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
+    index.enough = _enough(index)
     return index
 
 
@@ -228,9 +247,8 @@ def find_leaks(index: Index, data: np.ndarray, offsets: np.ndarray) -> list[tupl
     near = np.zeros(len(index.vocabulary) + 1, dtype=bool)
     for at in range(0, len(start), 1024):
         part = slice(at, at + 1024)
-        vectors = _latent_vectors(index, start[part], end[part], places) / length[part, None]
-        cosines = vectors @ index.latent.T
-        for passage, item in zip(*np.nonzero(cosines >= NEAR)):
+        products = _latent_vectors(index, start[part], end[part], places) @ index.latent.T
+        for passage, item in zip(*np.nonzero(products >= np.minimum(NEAR * length[part, None], index.enough))):
             text = int(np.searchsorted(words.first, start[at + passage], side="right")) - 1
             if (text, int(item)) in best:
                 continue
@@ -246,7 +264,7 @@ def find_leaks(index: Index, data: np.ndarray, offsets: np.ndarray) -> list[tupl
                 continue
             share, answer = common_share(index.items[item], around)
             if share >= COMMON and answer >= COMMON:
-                best[text, int(item)] = float(cosines[passage, item]), share
+                best[text, int(item)] = float(products[passage, item] / length[at + passage]), share
     return [(*key, *value) for key, value in sorted(best.items())]
 
 

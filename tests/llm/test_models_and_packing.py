@@ -64,6 +64,19 @@ def test_benchmark_items_are_found_also_when_paraphrased(spark, rows):
     assert contamination.contaminated_documents(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_found_whatever_stands_around_them(spark):
+    """Made-up texts of words that occur once; every text also has the item's words, but all except one backwards."""
+    rng = random.Random(4)
+    item = "what is the name of the first king".split()
+    texts = []
+    for i in range(200):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(100)]
+        texts.append(" ".join(words[:50] + (item if i == 17 else item[::-1]) + words[50:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in contamination.contaminated_documents(docs, benchmark).collect()] == [(17, 1)]
+
+
 def test_packing_places_every_byte_once(docs, rows, no_docs, unnamed_docs):
     lengths = (64, 256, 1024)
     placed = packing.pack_documents(docs, lengths).collect()
