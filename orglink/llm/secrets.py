@@ -40,8 +40,20 @@ ASSIGNMENT = Rule(
 ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", least=18)
 HEX_RUN = Rule("hex", r"[0-9a-f]{16,}")
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_RUN)
+# What parts the lines of a key: white space, quote marks of mail, or line ends written as escapes.
+_GAP = r"(?:[\s>]|\\[nr])"
+# From the first line of a key to its last.  Where that is missing, the key ends with its base64 text:
+# header lines if such text follows them, long lines, and a shorter one that ends the text or its line.
+PRIVATE_KEY = Rule(
+    "private_key",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}+(?!-)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:(?:{_GAP}*+[A-Za-z0-9-]++:\x20[^\r\n\\]*+)++(?={_GAP}*+[A-Za-z0-9+/=]{{20}}))?+"
+    rf"(?:{_GAP}*+[A-Za-z0-9+/=]{{20,}}+)*+"
+    rf"(?:{_GAP}++[A-Za-z0-9+/]++=++|[ \t]*+(?:[\r\n]|\\[nr]){_GAP}*+[A-Za-z0-9+/]++(?=[ \t]*+(?:[\r\n]|$)|\\[nr]|[\"']))?+)",
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    PRIVATE_KEY,
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
@@ -194,7 +206,8 @@ def redact_secrets(docs: DataFrame, more: tuple[Rule, ...] = MORE_RULES) -> Data
     """
     searched, text = with_candidates(docs, (*BASE_RULES, *more)), F.col("__text")
     searched = searched.withColumn("__text", F.col("text"))
-    for rule in (*BASE_RULES, *more):
+    # Other rules could match inside a private key and break it up, so it goes first.
+    for rule in sorted((*BASE_RULES, *more), key=lambda r: r != PRIVATE_KEY):
         hit = F.array_contains("__kinds", rule.kind) & F.regexp_like(text, F.lit(rule.pattern))
         searched = searched.withColumn("__text", F.when(hit, redact(text, rule)).otherwise(text))
     changed = ~F.col("__text").eqNullSafe(F.col("text"))
