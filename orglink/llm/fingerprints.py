@@ -1,10 +1,10 @@
 """Fingerprints of documents that add up from their paragraphs.
 
 A paragraph is hashed to a wide vector, and a document's fingerprint is the sum of its
-paragraphs' vectors, each lane modulo a power of two.  The order of paragraphs therefore
+paragraphs' vectors, each lane modulo 2**32.  The order of paragraphs therefore
 does not matter, and a paragraph can be put in or taken out by adding or subtracting its
-vector alone.  The vector has two parts: ``IDENTITY`` lanes modulo 2**32 hold hashes of the
-whole paragraph and settle equality; 64 lanes modulo 2**16 count the paragraph's word triples,
+vector alone.  The vector has two parts: ``IDENTITY`` lanes hold hashes of the
+whole paragraph and settle equality; 64 lanes count the paragraph's word triples,
 each up or down by one bit of its hash, so that texts sharing much have vectors pointing
 the same way.  Everything runs as built-in SQL functions.
 """
@@ -55,13 +55,13 @@ def fingerprint_rows(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     total = runs.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), *sums)
 
     def signed(count: Column) -> Column:
-        return (F.pmod(2 * count - F.col("__n") + 32768, F.lit(65536)) - 32768).cast("short")
+        return (F.pmod(2 * count - F.col("__n") + F.lit(1 << 31), F.lit(1 << 32)) - F.lit(1 << 31)).cast("int")
 
     lanes = F.array(*[signed(F.col(f"__c{i}").bitwiseAND(F.lit(_LOW))) for i in range(_PAIRS)],
                     *[signed(F.shiftrightunsigned(F.col(f"__c{i}"), 32)) for i in range(_PAIRS)])
     identity = [F.lpad(F.hex(F.col(f"__s{i}").bitwiseAND(F.lit(_LOW))), 8, "0") for i in range(IDENTITY)]
     counted = total.select(*keys, F.concat(*identity).alias("__identity"), lanes.alias("lanes"))
-    as_hex = F.transform("lanes", lambda x: F.lpad(F.hex(F.pmod(x.cast("int"), F.lit(65536))), 4, "0"))
+    as_hex = F.transform("lanes", lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(_LOW))), 8, "0"))
     return counted.select(
         *keys, F.lower(F.concat("__identity", F.array_join(as_hex, ""))).alias("fingerprint"), "lanes"
     )
