@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orglink.llm.corpus import partitions, read_corpus, stored
+from orglink.llm.groups import groups_of, whole_groups
 from orglink.llm.words import Words, mixed, run_hashes, split_words, text_slices
 from orglink.operators.components import connected_components
 
@@ -94,33 +95,6 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["key", "n_shingles", "name", "regions", "signature"])
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.Table]:
-    """Join sorted batches so that rows equal in ``by`` are never parted."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = batch[by].to_numpy(zero_copy_only=False)
-        if held and values[0] == values[-1] == held[-1][by][-1].as_py():
-            held.append(batch)
-            continue
-        cut = int(np.searchsorted(values, values[-1]))
-        if held and values[0] != held[-1][by][-1].as_py():
-            yield pa.Table.from_batches(held)
-            held = []
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _groups(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    edges = np.flatnonzero(np.r_[True, values[1:] != values[:-1], True])
-    return zip(edges[:-1], edges[1:])
-
-
 def _edges(a: list[int], b: list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["src", "dst"])
 
@@ -133,7 +107,7 @@ def _alike(least: float) -> Callable:
             keys = table["low"].to_numpy()
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, VALUES)
             src, dst = [], []
-            for first, last in _groups(table["region"].to_numpy()):
+            for first, last in groups_of(table["region"].to_numpy()):
                 left = np.arange(first, last)
                 while len(left) > 1:
                     # Everything that is reached from the first document left is one part.
@@ -215,7 +189,7 @@ def _exact(percent: int) -> Callable:
         for table in whole_groups(batches, "cell"):
             keys, sets = table["low"].to_numpy(), [np.frombuffer(r, dtype=np.uint64) for r in table["runs"].to_pylist()]
             src, dst = [], []
-            for first, last in _groups(table["cell"].to_numpy()):
+            for first, last in groups_of(table["cell"].to_numpy()):
                 label = _components(sets[first:last], percent)
                 moved = np.flatnonzero(label != np.arange(last - first))
                 src += keys[first + label[moved]].tolist()
