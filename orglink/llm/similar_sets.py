@@ -22,7 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orglink.llm.corpus import partitions, read_corpus, stored, uniform
@@ -32,7 +32,7 @@ from orglink.operators.components import connected_components
 
 RUN_WORDS = 5
 # A set may leave out one list for every so many runs, and forms as many more.
-SPARE = 8
+SPARE = 12
 # Lists that this share of a sample of documents is in are long wherever they are formed.
 LONG_SHARE = 0.01
 SAMPLE = 5000
@@ -113,7 +113,8 @@ def _first_lists(percent: int, long: np.ndarray) -> Callable:
                         nodes.append(name[0])
                         sizes.append(len(runs))
                 entered = [len(part) for part in lists[1:]]
-                run = np.concatenate(lists).view(np.int64)
+                # 48 bits of a run make shorter rows, and can only bring more sets together.
+                run = (np.concatenate(lists) >> np.uint64(16)).view(np.int64)
                 node = np.repeat(np.array(nodes, dtype=np.int64), entered)
                 is_long = np.isin(run, long)
                 yield pa.RecordBatch.from_arrays([
@@ -136,18 +137,47 @@ def families(texts: DataFrame, percent: int) -> DataFrame:
     common = sample.groupBy("run").count().where(F.col("count") > LONG_SHARE * min(SAMPLE, n_texts)).where("count > 4")
     long = np.sort(np.array([r.run for r in common.select("run").collect()], dtype=np.int64))
 
-    entered = texts.mapInArrow(_first_lists(percent, long), _LISTS)
+    left_out = F.floor(F.ceil(F.col("size") * percent / 100) / SPARE)
+    return _meet(texts.mapInArrow(_first_lists(percent, long), _LISTS), left_out)
+
+
+def _meet(entered: DataFrame, left_out: Column) -> DataFrame:
+    """Families of the sets that meet in a list, where each set leaves out so many of its longest ones."""
     same = Window.partitionBy("run")
     met = entered.select("*", F.count(F.lit(1)).over(same).alias("length"), F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
     met = met.where("first != last or long is not null").select(
         "node", "size", F.coalesce("long", "run").alias("run"), F.when(F.col("long").isNull(), F.col("length")).alias("length"),
         F.coalesce("long", "first").alias("center")).distinct()
     # The longest lists come first, those without a length before all others.
-    longest = Window.partitionBy("node").orderBy(F.col("length").desc_nulls_first(), F.col("run").desc())
-    left_out = F.floor(F.ceil(F.col("size") * percent / 100) / SPARE)
-    meetings = met.withColumn("place", F.row_number().over(longest)).where(F.col("place") > left_out)
-    edges = meetings.select("node", "center").where("node != center").distinct()
-    return connected_components(edges, "node", "center").withColumnRenamed("component", "family")
+    own = Window.partitionBy("node")
+    kept = met.withColumn("place", F.row_number().over(own.orderBy(F.col("length").desc_nulls_first(), F.col("run").desc()))).where(F.col("place") > left_out)
+    # A set is tied to one of its lists' centers and the centers to each other: most sets have the same few.
+    tied = kept.select("node", "center").distinct().withColumn("main", F.min("center").over(own))
+    edges = tied.select("node", "main").union(tied.select("center", "main")).distinct().where("node != main")
+    return connected_components(edges, "node", "main").withColumnRenamed("component", "family")
+
+
+def _all_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = [np.frombuffer(r, dtype=np.int64) for r in batch["runs"].to_pylist()]
+        sizes = np.array([len(r) for r in runs], dtype=np.int64)
+        run = np.concatenate([np.empty(0, dtype=np.int64), *runs])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(run), pa.array(np.repeat(batch["node"].to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)), pa.nulls(len(run), pa.int64()),
+        ], names=["run", "node", "size", "long"])
+
+
+def split_families(sets: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """Nodes by ``family`` once more, after families that are too large for a task were parted by all lists of their sets.
+
+    With all lists formed, a set can leave out as many of them as it needs to share with another, less one.
+    """
+    sizes = sets.groupBy("family").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > block_rows)
+    large = sets.select("node", "size", "family").join(sizes, "family", "left")
+    again = sets.join(large.where("members is not null").select("node"), "node", "left_semi").mapInArrow(_all_lists, _LISTS)
+    parted = _meet(again, F.ceil(F.col("size") * percent / 100) - 1).withColumnRenamed("family", "part")
+    return large.join(parted, "node", "left").where("members is null or part is not null").select(
+        "node", "size", F.coalesce("part", "family").alias("family"))
 
 
 class Lists:
@@ -242,8 +272,8 @@ def _search_cells(percent: int, within: bool) -> Callable:
     return search
 
 
-def _searched(cells: DataFrame, percent: int, within: bool) -> DataFrame:
-    dealt = cells.select("cell", "node", "asked", "runs").repartition(partitions(cells.sparkSession), "cell").sortWithinPartitions("cell")
+def _searched(cells: DataFrame, runs: DataFrame, percent: int, within: bool) -> DataFrame:
+    dealt = cells.join(runs, "node").select("cell", "node", "asked", "runs").repartition(partitions(cells.sparkSession), "cell").sortWithinPartitions("cell")
     return stored(dealt.mapInArrow(_search_cells(percent, within), "src long, dst long").where("src != dst"), "links")
 
 
@@ -253,39 +283,41 @@ def links_in_families(sets: DataFrame, percent: int, block_rows: int = BLOCK_ROW
     ``sets`` has node, family, size and runs.  Not every link is returned, but enough to reach whatever links reach.
     """
     blocks = F.greatest(F.ceil(F.sum("size") / block_runs), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int")
-    dealt = sets.join(sets.groupBy("family").agg(blocks.alias("blocks")), "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = stored(dealt, "families")
+    placed = split_families(sets, percent, block_rows)
+    placed = placed.join(placed.groupBy("family").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("members")), "family").where("members > 1")
+    placed = stored(placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).drop("members"), "families")
+    runs = sets.select("node", "runs")
     cell = F.xxhash64("family", "block")
-    own = dealt.select(cell.alias("cell"), "node", F.lit(False).alias("asked"), "runs")
-    large = dealt.where("blocks > 1")
+    own = placed.select(cell.alias("cell"), "node", F.lit(False).alias("asked"))
+    large = placed.where("blocks > 1")
     if large.isEmpty():
-        return _searched(own, percent, within=True)
+        return _searched(own, runs, percent, within=True)
 
     everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     nth = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node", F.lit("pivot"))))
     pivots = large.select("node", "family").withColumn("nth", nth).where(F.col("nth") <= PIVOTS).select("node")
-    asked = large.join(pivots, "node").select("node", "family", "runs", everywhere).select(cell.alias("cell"), "node", F.lit(True).alias("asked"), "runs")
-    links = _searched(own.unionByName(asked), percent, within=True)
+    asked = large.join(pivots, "node").select("node", "family", everywhere).select(cell.alias("cell"), "node", F.lit(True).alias("asked"))
+    links = _searched(own.unionByName(asked), runs, percent, within=True)
 
     # What is left: links between documents of different parts, neither of them a pivot.
     parts = connected_components(links)
-    placed = stored(large.select("node", "family", "blocks").join(parts, "node", "left").join(pivots.withColumn("pivot", F.lit(True)), "node", "left").select(
+    reached = stored(large.select("node", "family", "blocks").join(parts, "node", "left").join(pivots.withColumn("pivot", F.lit(True)), "node", "left").select(
         "node", "family", "blocks", F.coalesce("component", "node").alias("part"), F.col("pivot").isNull().alias("open")), "parts")
-    sizes = placed.where("open").groupBy("family", "part").count()
+    sizes = reached.where("open").groupBy("family", "part").count()
     largest = sizes.groupBy("family").agg(F.max(F.struct("count", "part"))["part"].alias("largest"))
-    outside = placed.where("open").join(largest, "family").where("part != largest")
+    outside = reached.where("open").join(largest, "family").where("part != largest")
     rounds = F.ceil(F.count(F.lit(1)) / block_rows).cast("int")
     outside = outside.join(outside.groupBy("family").agg(rounds.alias("rounds")), "family").withColumn("round", F.pmod(F.xxhash64("node", F.lit("round")), F.col("rounds")).cast("int"))
     outside = stored(outside.select("node", "family", "rounds", "round"), "outside")
     if outside.isEmpty():
         return links
     cell = F.xxhash64("family", "block", "round")
-    asked = large.join(outside.select("node", "round"), "node").select("node", "family", "runs", "round", everywhere)
+    asked = large.join(outside.select("node", "round"), "node").select("node", "family", "round", everywhere)
     every_round = F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("round")
-    blocks = large.join(outside.select("family", "rounds").distinct(), "family").select("node", "family", "runs", "block", every_round)
-    cells = asked.select(cell.alias("cell"), "node", F.lit(True).alias("asked"), "runs").unionByName(
-        blocks.select(cell.alias("cell"), "node", F.lit(False).alias("asked"), "runs"))
-    return links.unionByName(_searched(cells, percent, within=False))
+    blocks = large.join(outside.select("family", "rounds").distinct(), "family").select("node", "family", "block", every_round)
+    cells = asked.select(cell.alias("cell"), "node", F.lit(True).alias("asked")).unionByName(
+        blocks.select(cell.alias("cell"), "node", F.lit(False).alias("asked")))
+    return links.unionByName(_searched(cells, runs, percent, within=False))
 
 
 def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 from orglink.llm.corpus import read_corpus, stored
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 # Words are tokenized so many at a time, as one text.
 WORDS_AT_ONCE = 4096
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -84,12 +84,11 @@ class PieceTokens:
 
     def cut(self, text: str, data: bytes) -> tuple[list[int], np.ndarray] | None:
         """The same for a text that starts with a space, which this tokenizer adds by itself."""
-        pieces = self.processor.encode(text[1:], return_type="proto").pieces
-        spans = [(p.id, p.end) for p in pieces]
-        ids = [i for i, _ in spans]
+        found = self.processor.encode(text[1:], return_type="offset_mapping", return_bytes=True)
+        ids = found["ids"]
         if b"".join([self.decoded[i] for i in ids]) != data:
             return None
-        ends = np.array([end for _, end in spans], dtype=np.int64) + 1
+        ends = np.array(found["offsets"], dtype=np.int64).reshape(-1, 2)[:, 1] + 1
         single = self.single[ids]
         ends[single] = np.cumsum(self.lengths[ids])[single]
         return ids, ends
@@ -100,6 +99,16 @@ def _loaded(kind: type, contents: bytes) -> ByteLevelTokens | PieceTokens:
     return kind(contents)
 
 
+_written = lru_cache(maxsize=None)(str)
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, ascending, and how often each occurs; quick where they are nearly in order."""
+    values = np.sort(values, kind="stable")
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, dtype=np.int64)
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 class AlignedWords:
     """Tokens, groups and links of some distinct words, each as it stands after a space."""
 
@@ -135,7 +144,7 @@ class AlignedWords:
         sizes = [np.bincount(g, minlength=len(cuts)) for g in groups]
         for row, values in zip(self.counts, (*sizes, np.ones(len(cuts), dtype=np.int64), sizes[0] * sizes[1])):
             np.add.at(row, word, values)
-        self._write(word.tolist(), [list(map(str, ids)) for ids in (a, b)], [np.cumsum(s).tolist() for s in sizes])
+        self._write(word.tolist(), [list(map(_written, ids)) for ids in (a, b)], [np.cumsum(s).tolist() for s in sizes])
         self._link(word, groups, (np.array(a), np.array(b)))
         return True
 
@@ -150,7 +159,7 @@ class AlignedWords:
 
     def _link(self, word: np.ndarray, groups: list[np.ndarray], ids: tuple[np.ndarray, np.ndarray]) -> None:
         """Add word, both ids and number of occurrences of every pair of ids within a group."""
-        (a, a_times), (b, b_times) = (np.unique(g << 32 | i, return_counts=True) for g, i in zip(groups, ids))
+        (a, a_times), (b, b_times) = (_counted(g << 32 | i) for g, i in zip(groups, ids))
         first = np.searchsorted(b >> 32, np.arange(len(word) + 1))
         partners = np.diff(first)[a >> 32]
         left = np.repeat(np.arange(len(a)), partners)
@@ -191,12 +200,12 @@ def _chunk(number: int, ids: list[pa.Array], texts: list[np.ndarray], index: dic
     first = np.searchsorted(words.links[0], np.arange(len(index) + 1))
     # Whole documents are taken, some at a time; a pair counts once in each.
     held = np.zeros(len(pairs), dtype=np.int64)
-    once = np.unique(doc * len(index) + word)
+    once = _counted(doc * len(index) + word)[0]
     owners = once // max(len(index), 1)
     for part in np.split(once, np.unique(np.searchsorted(owners, owners[1_000_000::1_000_000]))):
         owner, link = _expand(part % max(len(index), 1), first)
         if len(link):
-            seen = np.unique(part[owner] // len(index) * len(pairs) + pair[link])
+            seen = _counted(part[owner] // len(index) * len(pairs) + pair[link])[0]
             held += np.bincount(seen % len(pairs), minlength=len(pairs))
     linked = np.stack([words.links[0], pair, words.links[3]]).astype(np.int32)
     none = [None] * len(texts)
