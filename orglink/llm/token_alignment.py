@@ -20,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,10 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from orglink.llm.corpus import read_corpus, stored
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 8 << 20
 # Words are tokenized so many at a time, as one text.
 WORDS_AT_ONCE = 4096
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -46,6 +48,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _pairs_of(spans: list[tuple[int, int]]) -> np.ndarray:
+    """Begin and end of each span, one pair a row."""
+    return np.fromiter(chain.from_iterable(spans), dtype=np.int64, count=2 * len(spans)).reshape(-1, 2)
+
+
 class ByteLevelTokens:
     """Tokens of a byte-level vocabulary, from the contents of its ``tokenizers`` file."""
 
@@ -63,7 +70,7 @@ class ByteLevelTokens:
         found = self.tokenizer.encode(text, add_special_tokens=False)
         if b"".join([self.decoded[i] for i in found.ids]) != data:
             return None
-        spans = np.array(found.offsets, dtype=np.int64).reshape(-1, 2)
+        spans = _pairs_of(found.offsets)
         starts = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) & 0xC0 != 0x80)
         ends = np.append(starts, len(data))[spans[:, 1]]
         inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
@@ -88,7 +95,7 @@ class PieceTokens:
         ids = found["ids"]
         if b"".join([self.decoded[i] for i in ids]) != data:
             return None
-        ends = np.array(found["offsets"], dtype=np.int64).reshape(-1, 2)[:, 1] + 1
+        ends = _pairs_of(found["offsets"])[:, 1] + 1
         single = self.single[ids]
         ends[single] = np.cumsum(self.lengths[ids])[single]
         return ids, ends
@@ -99,7 +106,14 @@ def _loaded(kind: type, contents: bytes) -> ByteLevelTokens | PieceTokens:
     return kind(contents)
 
 
-_written = lru_cache(maxsize=None)(str)
+# What stands between tokens of a side, between the sides, and after a group.
+_MARKS = (",", "|", ";")
+
+
+@lru_cache(maxsize=4)
+def _decimals(count: int) -> pa.Array:
+    """The marks, then the first numbers as text."""
+    return pa.array([*_MARKS, *map(str, range(count))])
 
 
 def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +128,9 @@ class AlignedWords:
 
     def __init__(self, a: ByteLevelTokens, b: PieceTokens, words: list[str]):
         self.sides = a, b
+        self.ids = max(len(a.decoded), len(b.decoded))
         self.faithful = np.ones(len(words), dtype=bool)
-        self.texts = [""] * len(words)
+        self.texts = [b""] * len(words)
         self.counts = np.zeros((len(_COUNTS), len(words)), dtype=np.int64)
         self._links: list[np.ndarray] = []
         # Next to a word that ends in white space, another could be cut differently.
@@ -144,18 +159,26 @@ class AlignedWords:
         sizes = [np.bincount(g, minlength=len(cuts)) for g in groups]
         for row, values in zip(self.counts, (*sizes, np.ones(len(cuts), dtype=np.int64), sizes[0] * sizes[1])):
             np.add.at(row, word, values)
-        self._write(word.tolist(), [list(map(_written, ids)) for ids in (a, b)], [np.cumsum(s).tolist() for s in sizes])
-        self._link(word, groups, (np.array(a), np.array(b)))
+        a, b = np.array(a), np.array(b)
+        self._write(numbers, word, groups, [a, b])
+        self._link(word, groups, (a, b))
         return True
 
-    def _write(self, word: list[int], ids: list[list[str]], ends: list[list[int]]) -> None:
-        written = defaultdict(list)
-        i = j = 0
-        for w, i_end, j_end in zip(word, *ends):
-            written[w].append(f"{','.join(ids[0][i:i_end])}|{','.join(ids[1][j:j_end])}")
-            i, j = i_end, j_end
-        for w, groups in written.items():
-            self.texts[w] = ";".join(groups)
+    def _write(self, words: list[int], word: np.ndarray, groups: list[np.ndarray], ids: list[np.ndarray]) -> None:
+        """Write each word's groups as ``a1,a2|b1;``."""
+        # Tokens by group, a before b; each has its own mark behind it.
+        side = np.concatenate([2 * groups[0], 2 * groups[1] + 1])
+        order = np.argsort(side, kind="stable")
+        side, token = side[order], np.concatenate(ids)[order]
+        last = np.append(side[1:] != side[:-1], True)
+        marked = np.stack([token + len(_MARKS), np.where(last, 1 + side % 2, 0)], axis=1).ravel()
+        written = _decimals(self.ids).take(pa.array(marked))
+        ends = np.frombuffer(written.buffers()[1], dtype=np.int32)[:len(written) + 1]
+        last_of_word = np.flatnonzero(np.append(np.diff(word[side // 2]) != 0, True))
+        bounds = np.append(0, ends[2 * last_of_word + 2])
+        text = written.buffers()[2].to_pybytes()
+        for i, start, end in zip(words, bounds[:-1].tolist(), bounds[1:].tolist()):
+            self.texts[i] = text[start:end]
 
     def _link(self, word: np.ndarray, groups: list[np.ndarray], ids: tuple[np.ndarray, np.ndarray]) -> None:
         """Add word, both ids and number of occurrences of every pair of ids within a group."""
@@ -194,7 +217,7 @@ def _chunk(number: int, ids: list[pa.Array], texts: list[np.ndarray], index: dic
     texts = [t if ok else t[:0] for t, ok in zip(texts, whole)]
     doc, word = doc[whole[doc]], word[whole[doc]]
     counts = [np.bincount(doc, weights=row[word], minlength=len(texts)).astype(np.int64) for row in words.counts]
-    digests = [sha256(";".join([words.texts[i] for i in t.tolist()]).encode()).hexdigest() if len(t) else "" for t in texts]
+    digests = [sha256(b"".join([words.texts[i] for i in t.tolist()])[:-1]).hexdigest() if len(t) else "" for t in texts]
 
     pairs, pair = np.unique(words.links[1] << 32 | words.links[2], return_inverse=True)
     first = np.searchsorted(words.links[0], np.arange(len(index) + 1))
@@ -208,13 +231,13 @@ def _chunk(number: int, ids: list[pa.Array], texts: list[np.ndarray], index: dic
             seen = _counted(part[owner] // len(index) * len(pairs) + pair[link])[0]
             held += np.bincount(seen % len(pairs), minlength=len(pairs))
     linked = np.stack([words.links[0], pair, words.links[3]]).astype(np.int32)
-    none = [None] * len(texts)
+    none, packed = [None] * len(texts), ZstdCompressor(level=1).compress
     return pa.RecordBatch.from_arrays([
         pa.array([number] * (len(texts) + 1), pa.int64()),
         pa.concat_arrays([*ids, pa.nulls(1, ids[0].type)]),
         *[pa.array([*c, None], pa.int64()) for c in counts],
         pa.array([*digests, None], pa.string()),
-        pa.array([*[t.astype(np.int32).tobytes() for t in texts], None], pa.binary()),
+        pa.array([*[packed(t.astype(np.int32).tobytes()) for t in texts], None], pa.binary()),
         *[pa.array([*none, value.tobytes()], pa.binary()) for value in (linked, pairs, held)],
     ], names=["chunk", "doc_id", *_COUNTS, "groups_sha256", "words", "linked", "pairs", "held"])
 
@@ -260,13 +283,15 @@ def _add_up(docs: pa.Table, known: pa.Table) -> pa.Table:
     word, pair, times = np.frombuffer(own["linked"][0].as_py(), dtype=np.int32).reshape(3, -1)
     known = known.sort_by("pair")
     size = int(word.max()) + 1 if len(word) else 1
+    unpacked = ZstdDecompressor().decompress
+    words = [np.frombuffer(unpacked(w), dtype=np.int32) for w in docs["words"].to_pylist()]
     sums = []
     for column in ("best", "documents"):
         weight = known[column].to_numpy().astype(np.int64)
         total = np.zeros(size, dtype=np.int64)
         if len(word):
             np.add.at(total, word, weight[pair] * times)
-        sums.append(pa.array([int(total[np.frombuffer(w, dtype=np.int32)].sum()) for w in docs["words"].to_pylist()], pa.int64()))
+        sums.append(pa.array([int(total[w].sum()) for w in words], pa.int64()))
     return docs.select(["doc_id", *_COUNTS]).append_column("n_best", sums[0]).append_column("count_sum", sums[1]).append_column(
         "groups_sha256", docs["groups_sha256"])
 
