@@ -2,257 +2,97 @@
 
 1. Each document becomes the set of its runs of five words, and the set a MinHash signature.
    Documents with equal sets are one from here on.
-2. The signature is read in several orders, the trees.  Documents that agree on the first
-   values of an order are neighbours in it and form a region.
-3. Neighbours whose whole signatures look similar are linked, and the links' connected
-   components are clusters: any two documents that are similar enough fall into one.  In a
-   large region most are often copies of one text, so all are first measured against one
-   document; those that are left are compared block by block.
-4. Inside each cluster the full sets are compared, large clusters block by block, and the
-   exact links give the final components.
-
-Tasks emit a spanning forest of the links they find, never all pairs.
+2. Every tree of the forest reads some of the signature's values, in its own order, and sorts all
+   sets by them.  The sets with the longest common prefix are neighbours then.
+3. Each set meets its next neighbours, as far as they share a least prefix and most of the other
+   values.  Where few sets share that prefix, all of them meet.  A region with more is read deeper,
+   by the sort itself: the neighbours within reach are those that share the longest prefix.
+4. Sets that meet, directly or through others, are a family, and the full sets of each family are
+   compared.
+
+A range of the sort is a task, so a large region is spread over many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orglink.llm.corpus import partitions, read_corpus, stored
-from orglink.llm.groups import groups_of, whole_groups
-from orglink.llm.words import Words, mixed, run_hashes, split_words, text_slices
+from orglink.llm.similar_sets import by_document, joined_texts, keyed_texts, named_sets
 from orglink.operators.components import connected_components
 
-RUN_WORDS = 5
 TREES = 16
 TREE_VALUES = 8
 VALUES = TREES * TREE_VALUES
-# Every tree starts with this many values; two sets of similarity s agree on them with chance s**3.
-FIRST_DEPTH = 3
-# A region with more documents is measured against one of them first, then compared in blocks of this size.
-REGION_ROWS = 1000
-# How far an estimate from the signatures may fall short: over five standard errors.
-MARGIN = 0.2
-# Documents of a cluster that one task compares with as many others, and the most runs among them.
-BLOCK_ROWS = 128
-BLOCK_RUNS = 1 << 20
+# Neighbours share this many first values and, of all values of the tree, so many.  Two sets of
+# similarity 0.8 do in two trees of five, hence in none of 16 once in some 3,000 times.
+LEAST_PREFIX = 4
+LEAST_COMMON = 6
+# How many of the following sets each one meets.
+REACH = 8
 
-_NO_ID = -(1 << 63)
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 1 << 31, VALUES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 1 << 32, VALUES, dtype=np.uint32)[:, None]
 
 
-def _run_sets(words: Words) -> Iterator[np.ndarray]:
-    """The distinct hashes of each text's runs of words; a shorter text is one run."""
-    runs = run_hashes(words.hashes, RUN_WORDS)
-    for first, last in zip(words.first[:-1], words.first[1:]):
-        size = last - first
-        yield np.unique(runs[first:last - RUN_WORDS + 1] if size >= RUN_WORDS else run_hashes(words.hashes[first:last], size) if size else runs[:0])
-
-
-def _digest(runs: np.ndarray) -> bytes:
-    """128 bits that name a set of runs."""
-    parts = [mixed(runs ^ np.uint64(salt)).sum(dtype=np.uint64) for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
-    return np.array(parts, dtype=np.uint64).tobytes()
-
-
 def _signature(runs: np.ndarray) -> np.ndarray:
-    """The least of each of the ``VALUES`` permutations of a set's runs."""
+    """The least of each of the ``VALUES`` permutations of a set's runs, cut to 16 bits."""
     low = runs.astype(np.uint32)
     least = np.full(VALUES, np.uint32(0xFFFFFFFF))
     for at in range(0, len(low), 2048):
         np.minimum(least, (low[None, at:at + 2048] * _FACTORS + _SHIFTS).min(axis=1), out=least)
-    return least
+    return ((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each set stands in each tree; a task gives every set once."""
+    seen: set[tuple[int, int]] = set()
     for batch in batches:
-        for row, data, offsets in text_slices(batch["text"]):
-            counts, names, values = [], [], []
-            for runs in _run_sets(split_words(data, offsets, lower=True)):
-                counts.append(len(runs))
-                names.append(_digest(runs) if len(runs) else None)
-                values.append(_signature(runs))
-            values = np.array(values, dtype=np.uint32)
-            starts = values.reshape(-1, TREES, TREE_VALUES)[:, :, :FIRST_DEPTH].astype(np.uint64)
-            region = np.tile(np.arange(TREES, dtype=np.uint64), (len(values), 1))
-            for i in range(FIRST_DEPTH):
-                region = mixed(region * np.uint64(0x9E3779B97F4A7C15) + starts[:, :, i])
-            bytes_ = ((values * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+        for _, sets, names in named_sets(batch):
+            nodes, signatures = [], []
+            for runs, name in zip(sets, names):
+                if len(runs) and name not in seen:
+                    seen.add(name)
+                    nodes.append(name[0])
+                    signatures.append(_signature(runs))
+            branches = np.array(signatures, dtype=np.uint16).reshape(-1, TREE_VALUES)
             yield pa.RecordBatch.from_arrays([
-                batch["key"].slice(row, len(counts)),
-                pa.array(counts, pa.int64()),
-                pa.array(names, pa.binary()),
-                pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * TREES, pa.array(region.reshape(-1).view(np.int64))),
-                pa.array([b.tobytes() for b in bytes_], pa.binary()),
-            ], names=["key", "n_shingles", "name", "regions", "signature"])
-
-
-def _edges(a: list[int], b: list[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["src", "dst"])
-
-
-def _alike(least: float) -> Callable:
-    """Link the documents of each region whose signatures agree on at least this share."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "region"):
-            keys = table["low"].to_numpy()
-            signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(-1, VALUES)
-            src, dst = [], []
-            for first, last in groups_of(table["region"].to_numpy()):
-                left = np.arange(first, last)
-                while len(left) > 1:
-                    # Everything that is reached from the first document left is one part.
-                    root, edge, left = left[0], left[:1], left[1:]
-                    while len(edge) and len(left):
-                        near = np.zeros(len(left), dtype=bool)
-                        for one in edge:
-                            near |= np.count_nonzero(signatures[left] == signatures[one], axis=1) >= least * VALUES
-                            if near.all():
-                                break
-                        edge, left = left[near], left[~near]
-                        src += [keys[root]] * len(edge)
-                        dst += keys[edge].tolist()
-            yield _edges(src, dst)
+                pa.array(np.tile(np.arange(TREES, dtype=np.int32), len(nodes))),
+                pa.array([b.tobytes() for b in branches], pa.binary()),
+                pa.array(np.repeat(np.array(nodes, dtype=np.int64), TREES)),
+            ], names=["tree", "branch", "node"])
 
-    return link
 
-
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many values each document's signature agrees with that of its region's first document."""
+def _meet_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a set and those after it in a tree's order that are near enough."""
+    tree, branch, node = np.empty(0, np.int32), np.empty((0, TREE_VALUES), np.uint16), np.empty(0, np.int64)
     for batch in batches:
-        own, first = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint8).reshape(-1, VALUES) for c in ("signature", "pivot"))
-        common = pa.array(np.count_nonzero(own == first, axis=1), pa.int64())
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("low", "region", "first", "size")), common], names=["low", "region", "first", "was", "common"])
-
-
-def _spread(spark: SparkSession) -> int:
-    """Most blocks of one group: enough pairs of blocks to keep every task busy."""
-    return int(np.ceil((8 * partitions(spark)) ** 0.5))
-
-
-def near_links(distinct: DataFrame, least: float) -> DataFrame:
-    """Links (``src``, ``dst``) that join any two neighbours whose signatures agree on the share ``least``.
-
-    In a large region, documents that agree so far with the first one are done with once it is
-    linked to all that may be near them: if two signatures each differ from a third in few
-    values, they differ from each other in no more than the sum.
-    """
-    signatures = distinct.select("low", "signature")
-    rows = distinct.select("low", F.explode("regions").alias("region"), F.lit(None).cast("long").alias("was"))
-    cells, links = [], []
-    while True:
-        sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("low").alias("first")).where("size > 1")
-        shared = stored(rows.join(sizes, "region"), "regions")
-        # The first document serves as long as each one takes at least half of its region away.
-        again = (F.col("size") > REGION_ROWS) & (F.col("was").isNull() | (2 * F.col("size") <= F.col("was")))
-        blocks = F.least(F.ceil(F.col("size") / REGION_ROWS), F.lit(_spread(distinct.sparkSession))).cast("int")
-        dealt = shared.where(~again).withColumn("blocks", blocks).withColumn("block", _block())
-        cells.append(dealt.select("low", F.explode(_cells_of("region")).alias("region")))
-        large = shared.where(again)
-        if large.isEmpty():
-            break
-        signed = large.join(signatures, "low")
-        pivots = signed.where("low = first").select("region", F.col("signature").alias("pivot"))
-        measured = stored(signed.join(pivots, "region").select("low", "region", "first", "size", "signature", "pivot").mapInArrow(
-            _measure, "low long, region long, first long, was long, common long"), "measured")
-        links.append(measured.where(F.col("common") >= (2 * least - 1) * VALUES).select(F.col("first").alias("src"), F.col("low").alias("dst")))
-        rows = measured.where(F.col("common") < least * VALUES).select("low", "region", "was")
-    compared = reduce(DataFrame.unionByName, cells).join(signatures, "low")
-    return reduce(DataFrame.unionByName, links, _by_group(compared, "region", _alike(least)))
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The full sets of runs of texts whose set has the expected name."""
-    for batch in batches:
-        for row, data, offsets in text_slices(batch["text"]):
-            sets = list(_run_sets(split_words(data, offsets, lower=True)))
-            part = batch.slice(row, len(sets))
-            right = [len(s) > 0 and _digest(s) == n for s, n in zip(sets, part["name"].to_pylist())]
-            part = part.filter(pa.array(right))
-            runs = pa.array([s.tobytes() for s, keep in zip(sets, right) if keep], pa.binary())
-            yield pa.RecordBatch.from_arrays([part["low"], part["cluster"], runs], names=["low", "cluster", "runs"])
-
-
-def _exact(percent: int) -> Callable:
-    """Link the documents of each cell whose full sets are similar enough."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "cell"):
-            keys, sets = table["low"].to_numpy(), [np.frombuffer(r, dtype=np.uint64) for r in table["runs"].to_pylist()]
-            src, dst = [], []
-            for first, last in groups_of(table["cell"].to_numpy()):
-                label = _components(sets[first:last], percent)
-                moved = np.flatnonzero(label != np.arange(last - first))
-                src += keys[first + label[moved]].tolist()
-                dst += keys[first + moved].tolist()
-            yield _edges(src, dst)
-
-    return link
-
-
-def _components(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that links lead to; a link needs ``percent`` of similarity."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    runs, at = np.unique(np.concatenate(sets), return_inverse=True)
-    # Runs of one document alone are in no intersection.
-    common = np.flatnonzero(np.bincount(at) > 1)
-    column = np.full(len(runs), -1)
-    column[common] = np.arange(len(common))
-    column = column[at]
-    order = np.argsort(column, kind="stable")
-    order = order[np.searchsorted(column[order], 0):]
-    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = 4096
-    for start in range(0, len(common), width):
-        low, high = np.searchsorted(column[order], [start, start + width])
-        held = np.zeros((len(sets), width), dtype=np.float32)
-        held[owner[order[low:high]], column[order[low:high]] - start] = 1
-        shared += held @ held.T
-    shared = shared.astype(np.int64)
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        least = np.where(linked, label[None, :], len(sets)).min(axis=1)
-        if (least == label).all():
-            return label
-        label = least[least]
-
-
-def _by_group(df: DataFrame, column: str, link: Callable) -> DataFrame:
-    dealt = df.repartition(partitions(df.sparkSession), column).sortWithinPartitions(column)
-    return dealt.mapInArrow(link, "src long, dst long")
-
-
-def _block() -> Column:
-    """The block of its group, one of ``blocks``, that a document falls into."""
-    return F.pmod(F.xxhash64("low"), F.col("blocks")).cast("int")
-
-
-def _cells_of(group: str) -> Column:
-    """The cells of a document, one for its block with each block; any two of a group meet in one of them."""
-    return F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.xxhash64(group, F.least("block", i), F.greatest("block", i))
-    )
-
-
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal each cluster's documents into blocks."""
-    spread = F.lit(_spread(members.sparkSession))
-    blocks = F.greatest(F.ceil(F.col("runs_in") / BLOCK_RUNS), F.least(F.ceil(F.col("rows_in") / BLOCK_ROWS), spread))
-    sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("runs_in"), F.count(F.lit(1)).alias("rows_in"))
-    placed = members.join(sizes.select("cluster", blocks.cast("int").alias("blocks")), "cluster")
-    return placed.withColumn("block", _block())
+        if not batch.num_rows:
+            continue
+        # The last sets of the batch before still have neighbours to meet.
+        tree = np.append(tree[-REACH:], batch["tree"].to_numpy())
+        added = np.frombuffer(b"".join(batch["branch"].to_pylist()), dtype=np.uint16).reshape(-1, TREE_VALUES)
+        branch, node = np.concatenate([branch[-REACH:], added]), np.append(node[-REACH:], batch["node"].to_numpy())
+        for step in range(1, min(REACH, len(node) - 1) + 1):
+            same = branch[step:] == branch[:-step]
+            near = same[:, :LEAST_PREFIX].all(axis=1) & (same.sum(axis=1) >= LEAST_COMMON)
+            near &= (tree[step:] == tree[:-step]) & (node[step:] != node[:-step])
+            a, b = node[:-step][near], node[step:][near]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["src", "dst"])
+
+
+def forest_families(texts: DataFrame) -> DataFrame:
+    """Sets (``node``) by ``family``: those that meet in the forest, directly or through others."""
+    branches = texts.mapInArrow(_branches, "tree int, branch binary, node long")
+    order = ["tree", "branch", "node"]
+    met = branches.repartitionByRange(partitions(texts.sparkSession), *order).sortWithinPartitions(*order).mapInArrow(_meet_neighbours, "src long, dst long")
+    return connected_components(stored(met.distinct(), "neighbours")).withColumnRenamed("component", "family")
 
 
 def duplicate_components(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -265,41 +105,22 @@ def duplicate_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     own text, also where rows repeat a doc_id.  A missing doc_id counts as the smallest and stays
     null in the result.  Other columns are ignored and an empty table gives an empty result.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("key"), "text")
-    sketches = stored(texts.mapInArrow(
-        _sketch, "key long, n_shingles long, name binary, regions array<long>, signature binary"), "sketches")
-    named = sketches.where("name is not null")
-    first = F.min(F.struct("key", "n_shingles", "regions", "signature")).alias("f")
-    distinct = stored(named.groupBy("name").agg(first).select(
-        "name", F.col("f.key").alias("low"), "f.n_shingles", "f.regions", "f.signature"), "sets")
-
-    near = near_links(distinct, percent / 100 - MARGIN)
-    clusters = connected_components(near.where("src != dst")).select(F.col("node").alias("low"), F.col("component").alias("cluster"))
-    members = stored(_in_blocks(distinct.select("low", "name", "n_shingles").join(clusters, "low")), "clusters")
-    # Members grow with the corpus, so this join merges at every size rather than broadcast them.
-    sets = (
-        texts.join(members.select("low", "name", "cluster").hint("merge"), F.col("key") == F.col("low"))
-        .select("low", "name", "cluster", "text")
-        .mapInArrow(_sets, "low long, cluster long, runs binary")
-    )
-    cells = sets.join(members.select("low", "blocks", "block").distinct(), "low").select(
-        "low", "runs", F.explode(_cells_of("cluster")).alias("cell")
-    )
-    links = _by_group(cells, "cell", _exact(percent)).where("src != dst")
-    labels = connected_components(links)
-    groups = stored(
-        distinct.select("name", "low").join(labels, F.col("low") == F.col("node"), "left")
-        .select("name", F.coalesce("component", "low").alias("component")), "groups")
-    real = lambda c: F.when(F.col(c) != F.lit(_NO_ID), F.col(c))
-    return sketches.select("key", "n_shingles", "name").join(groups, "name", "left").select(
-        "key", "n_shingles", F.coalesce("component", "key").alias("component")
-    ).select(real("key").alias("doc_id"), "n_shingles", real("component").alias("component_id"), (F.col("component") == F.col("key")).alias("kept"))
+    texts = keyed_texts(docs)
+    found = by_document(joined_texts(texts, forest_families(texts), percent))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest ``doc_id``."""
-    kept = duplicate_components(docs, percent).where("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    """``docs`` with one row of each component: the one with the smallest doc_id, of several any one.
+
+    Rows are told apart by their place, so neither a repeated nor a missing doc_id matters.  Rows
+    without words all stay.
+    """
+    rows = stored(docs.select(F.struct(*docs.columns).alias("row")).withColumn("key", F.monotonically_increasing_id()), "rows")
+    texts = rows.select("key", "row.text")
+    joined = joined_texts(texts, forest_families(texts), percent).join(rows.select("key", "row.doc_id"), "key")
+    kept = joined.groupBy("lowest").agg(F.min(F.struct("doc_id", "key"))["key"].alias("key")).select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def duplicate_corpus(spark: SparkSession, folder: str) -> DataFrame:

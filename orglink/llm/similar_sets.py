@@ -67,7 +67,8 @@ def _name(runs: np.ndarray) -> tuple[int, int]:
     return tuple(int(mixed(runs ^ np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in _NAME_SALTS)
 
 
-def _named_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray], list[tuple[int, int]]]]:
+def named_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray], list[tuple[int, int]]]]:
+    """For slices of a batch: the first row, each text's set of runs, and each set's name."""
     for row, data, offsets in text_slices(batch["text"]):
         sets = list(_run_sets(split_words(data, offsets, lower=True)))
         yield row, sets, [_name(s) for s in sets]
@@ -79,7 +80,7 @@ def _name_rows(with_text: bool) -> Callable:
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple] = set()
         for batch in batches:
-            for row, sets, names in _named_sets(batch):
+            for row, sets, names in named_sets(batch):
                 part = batch.slice(row, len(sets))
                 columns = {"key": part["key"], "size": pa.array([len(s) for s in sets], pa.int64())}
                 columns |= {"node": pa.array([n[0] for n in names], pa.int64()), "check": pa.array([n[1] for n in names], pa.int64())}
@@ -104,7 +105,7 @@ def _first_lists(percent: int, long: np.ndarray) -> Callable:
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for batch in batches:
-            for _, sets, names in _named_sets(batch):
+            for _, sets, names in named_sets(batch):
                 lists, nodes, sizes = [np.empty(0, dtype=np.uint64)], [], []
                 for runs, name in zip(sets, names):
                     if len(runs) and name not in seen:
@@ -322,26 +323,25 @@ def links_in_families(sets: DataFrame, percent: int, block_rows: int = BLOCK_ROW
 
 def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, sets, _ in _named_sets(batch):
+        for row, sets, _ in named_sets(batch):
             part = batch.slice(row, len(sets))
             yield pa.RecordBatch.from_arrays(
                 [part["node"], part["family"], part["size"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "family", "size", "runs"])
 
 
-def similar_components(docs: DataFrame, percent: int = 80, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Join documents whose sets of five-word runs have ``percent`` of similarity or more.
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The texts by doc_id as ``key``; a missing one counts as the smallest."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("key"), "text")
 
-    Returns one row per row of ``docs``: doc_id, n_shingles (size of its set) and component_id (the
-    smallest doc_id that links lead to, itself included).  No link between different texts is
-    missed.  Letters A to Z count as lower case.  A text of fewer than five words is one run; a text
-    without words, or null, has an empty set and no links.  Rows that share a doc_id each get the
-    component of their own text; a missing doc_id counts as the smallest and stays null.  Other
-    columns are ignored and an empty table gives an empty result.
+
+def joined_texts(texts: DataFrame, near: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Join similar texts (``key``, ``text``) of the same family; ``near`` names the ``family`` of sets (``node``).
+
+    Returns for each row key, size (of its set) and lowest (the smallest key that links lead to).
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("key"), "text")
     named = stored(texts.mapInArrow(_name_rows(False), "key long, size long, node long, check long"), "names")
     distinct = named.where("size > 0").groupBy("node", "check").agg(F.min("key").alias("key"), F.first("size").alias("size"))
-    members = stored(distinct.join(families(texts, percent), "node"), "members")
+    members = stored(distinct.join(near, "node"), "members")
     # Members grow with the corpus, so this join merges at every size rather than broadcast them.
     whole = texts.mapInArrow(_name_rows(True), "key long, size long, node long, check long, text string")
     found = whole.join(members.select("key", "node", "check", "family").hint("merge"), ["key", "node", "check"]).select("node", "family", "size", "text")
@@ -350,9 +350,27 @@ def similar_components(docs: DataFrame, percent: int = 80, block_rows: int = BLO
     lowest = joined.join(distinct.select("node", "key"), "node").groupBy("component").agg(F.min("key").alias("lowest"))
     groups = stored(distinct.join(joined.join(lowest, "component"), "node", "left").select(
         "node", "check", F.coalesce("lowest", "key").alias("lowest")), "groups")
+    return named.join(groups, ["node", "check"], "left").select("key", "size", F.coalesce("lowest", "key").alias("lowest"))
+
+
+def by_document(joined: DataFrame) -> DataFrame:
+    """The result of ``joined_texts`` as doc_id, n_shingles and component_id."""
     real = lambda c: F.when(F.col(c) != F.lit(_NO_ID), F.col(c))
-    return named.join(groups, ["node", "check"], "left").withColumn("lowest", F.coalesce("lowest", "key")).select(
-        real("key").alias("doc_id"), F.col("size").alias("n_shingles"), real("lowest").alias("component_id"))
+    return joined.select(real("key").alias("doc_id"), F.col("size").alias("n_shingles"), real("lowest").alias("component_id"))
+
+
+def similar_components(docs: DataFrame, percent: int = 80, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Join documents whose sets of five-word runs have ``percent`` of similarity or more.
+
+    Returns one row per row of ``docs``: doc_id, n_shingles (size of its set) and component_id (the
+    smallest doc_id that links lead to, itself included).  No link between different texts is
+    missed.  Letters A to Z count as lower case.  A text of fewer than five words is one run; a text
+    without words, or null, has an empty set and no links.  Rows that share a doc_id each get the
+    component of their own text; a missing doc_id counts as the smallest and stays null.  Other
+    columns are ignored and an empty table gives an empty result.
+    """
+    texts = keyed_texts(docs)
+    return by_document(joined_texts(texts, families(texts, percent), percent, block_rows))
 
 
 def similar_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,16 +45,8 @@ def test_components_equal_brute_force(docs, rows):
         assert all(r.kept == (k == label[k]) for k, r in found.items())
 
 
-def test_large_groups_are_compared_in_blocks(docs, rows, monkeypatch):
-    monkeypatch.setattr(nd, "REGION_ROWS", 2)
-    monkeypatch.setattr(nd, "BLOCK_ROWS", 2)
-    found = {r.doc_id: r.component_id for r in nd.duplicate_components(docs, 85).collect()}
-    assert found == _components(_sets(rows), 85)
-
-
-def test_no_copy_of_a_large_group_is_lost(spark, monkeypatch):
+def test_no_copy_of_a_large_group_is_lost(spark):
     """Made-up texts: three families, each of copies that differ in a word."""
-    monkeypatch.setattr(nd, "REGION_ROWS", 10)
     rng, texts = random.Random(5), []
     for size in (150, 60, 40):
         base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
@@ -82,6 +74,15 @@ def test_one_document_of_each_group_stays(docs, rows):
     assert {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_rows_that_share_an_id_or_have_none_are_kept_by_their_text(spark):
+    """Made-up rows: two texts under one id, one of them copied, and copies without an id."""
+    base, other = " ".join(f"w{i}" for i in range(90)), "an unrelated text that is found only once"
+    rows = [(3, base), (4, f"{base} more"), (4, other), (None, "copied without any id at all"), (None, "copied without any id at all"), (5, None), (5, None)]
+    kept = nd.without_near_duplicates(spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, key string"))
+    assert kept.columns == ["doc_id", "text", "key"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(*r, "clash") for r in (rows[0], rows[2], rows[3], rows[5], rows[6])], key=str)
+
+
 def test_repeated_passages_equal_brute_force(docs, rows):
     words = {key: WORD.findall(text or "") for key, text, *_ in rows}
     seen = Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
