@@ -8,6 +8,7 @@ document.  Everything runs as built-in SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as ops
@@ -20,6 +21,8 @@ from orglink.llm.corpus import read_corpus, whole_text
 
 # Alternatives of literal text that are followed one by one; beyond it a part counts as unknown.
 MOST_LITERALS = 64
+# Matches of one text whose places are summed at a time.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -42,15 +45,16 @@ HEX_RUN = Rule("hex", r"[0-9a-f]{16,}")
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_RUN)
 # What parts the lines of a key: white space, quote marks of mail, or line ends written as escapes.
 _GAP = r"(?:[\s>]|\\[nr])"
-# From the first line of a key to its last.  Where that is missing, the key ends with its base64 text:
-# header lines if such text follows them, long lines, and a shorter one that ends the text or its line.
+# From the first line of a key to its last, over nothing but what can belong to a key: header lines if
+# base64 text follows them, long lines of such text, and a shorter one before the last line or at an end.
 PRIVATE_KEY = Rule(
     "private_key",
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:[^-]*+(?:-{1,4}+(?!-)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:(?:{_GAP}*+[A-Za-z0-9-]++:\x20[^\r\n\\]*+)++(?={_GAP}*+[A-Za-z0-9+/=]{{20}}))?+"
+    rf"(?:(?:{_GAP}*+[A-Za-z0-9-]++:\x20[^\r\n\\]*+)++(?={_GAP}*+[A-Za-z0-9+/=]{{20}}))?+"
     rf"(?:{_GAP}*+[A-Za-z0-9+/=]{{20,}}+)*+"
-    rf"(?:{_GAP}++[A-Za-z0-9+/]++=++|[ \t]*+(?:[\r\n]|\\[nr]){_GAP}*+[A-Za-z0-9+/]++(?=[ \t]*+(?:[\r\n]|$)|\\[nr]|[\"']))?+)",
+    rf"(?:{_GAP}++[A-Za-z0-9+/]++=++|{_GAP}++[A-Za-z0-9+/]++(?={_GAP}*+-----END )"
+    rf"|[ \t]*+(?:[\r\n]|\\[nr]){_GAP}*+[A-Za-z0-9+/]++(?=[ \t]*+(?:[\r\n]|$)|\\[nr]|[\"']))?+"
+    rf"(?:{_GAP}*+-----END [A-Z ]*PRIVATE KEY-----)?+",
 )
 MORE_RULES = (
     PRIVATE_KEY,
@@ -137,17 +141,40 @@ def _matches(text: Column, rule: Rule) -> Column:
     ))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _ends(sizes: Column) -> Column:
+    """The running sums of an array of sizes."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
+    return F.aggregate(sizes, start, lambda state, size: F.struct(
+        (state["at"] + size).alias("at"), F.concat(state["ends"], F.array(state["at"] + size)).alias("ends")), lambda state: state["ends"])
+
+
+def _long_ends(sizes: Column) -> Column:
+    """The same for arrays of any length: each step copies its sums so far, so they are taken in two levels."""
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int")), lambda i: _ends(F.slice(sizes, i * BLOCK + 1, F.lit(BLOCK))))
+
+    def joined(parts: Column) -> Column:
+        whole = _ends(F.transform(parts, lambda part: F.element_at(part, -1)))
+        return F.flatten(F.zip_with(parts, whole, lambda part, end: F.transform(part, lambda e: e + end - F.element_at(part, -1))))
+
+    return _once(blocks, joined)
+
+
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """Matches of a rule in a text: structs (start, order, end, kind), in code points."""
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["found"])
-        one = F.array(F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("at"), F.when(step["keep"], F.concat(state["spans"], one)).otherwise(state["spans"]).alias("spans"))
+    def placed(matches: Column) -> Column:
+        ends = _once(F.transform(matches, lambda m: F.length(m["gap"]) + F.length(m["found"])), _long_ends)
+        found = F.zip_with(matches, ends, lambda m, end: F.struct(
+            (end - F.length(m["found"])).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"), m["keep"].alias("keep")))
+        kept = F.filter(found, lambda s: s["keep"])
+        return F.transform(kept, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "order", "end", "kind")]))
 
-    return F.aggregate(_matches(text, rule), F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    return _once(_matches(text, rule), placed)
 
 
 def _text_of(spans: Column) -> Column:
