@@ -100,6 +100,26 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0)
     return net
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from features of both, less one standard error.
+
+    Half of each trains a classifier.  Of the other half, the share of unlabelled texts above a score
+    is at least the prior times the share of good ones there, and comes closest where no bad text
+    scores so high.  That score is chosen by an upper bound, so few texts at the top do not mislead.
+    The halves then change places.
+    """
+    found = []
+    for own, other in ((0, 1), (1, 0)):
+        net = train(good[own::2], unlabelled[own::2], 0.5)
+        top, every = (np.sort(net.score(part[other::2] if len(part) > 1 else part)) for part in (good, unlabelled))
+        shares = [1 - np.searchsorted(scores, top) / len(scores) for scores in (top, every)]
+        doubt = np.sqrt(np.log(40) / 2) * (len(top)**-0.5 + len(every)**-0.5)
+        best = np.argmin((shares[1] + doubt) / shares[0])
+        found.append(shares[1][best] / shares[0][best])
+    prior = min(np.mean(found), 1)
+    return float(np.clip(prior - np.sqrt(prior * (1 - prior) * (1 / len(good) + 1 / len(unlabelled))), 0.01, 0.99))
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_slices(batch["text"]):
@@ -112,16 +132,14 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier | None:
     """Train on about ``sample`` documents labelled good and as many others; None without either.
 
-    ``labels`` holds doc_id and quality; 1 is good.  The class prior is the share of good ones
-    among the labels.  Labels other than 1 serve for nothing else.
+    ``labels`` holds doc_id and quality; 1 is good, and only such labels are used.
     """
-    known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
-    total, n_good = known.agg(F.count(F.lit(1)), F.count_if("good")).first()
-    n_docs = docs.count()
+    known = labels.where("quality = 1")
+    n_good, n_docs = known.count(), docs.count()
     if not n_good or not n_docs:
         return None
     # Both samples are bounded, so the ids of the good one are broadcast.
-    trusted = known.where(F.col("good") & (uniform("doc_id", "good") * n_good < sample)).select("doc_id").distinct().limit(2 * sample)
+    trusted = known.where(uniform("doc_id", "good") * n_good < sample).select("doc_id").distinct().limit(2 * sample)
     good = docs.join(F.broadcast(trusted), "doc_id").select("doc_id", "text", F.lit(True).alias("good"))
     others = docs.where(uniform("doc_id", "unlabelled") * n_docs < sample).select("doc_id", "text", F.lit(False).alias("good"))
     rows = good.unionByName(others).mapInArrow(_features, f"doc_id {dict(docs.dtypes)['doc_id']}, good boolean, features binary")
@@ -130,7 +148,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> C
     is_good = rows["good"].to_numpy(dtype=bool)
     if is_good.all() or not is_good.any():
         return None
-    return train(features[is_good], features[~is_good], min(n_good / total, 0.99))
+    # Rows come by doc_id; the halves that the prior is estimated from must not depend on that.
+    features, is_good = (part[np.random.default_rng(1).permutation(len(features))] for part in (features, is_good))
+    return train(features[is_good], features[~is_good], estimate_prior(features[is_good], features[~is_good]))
 
 
 def score_quality(docs: DataFrame, net: Classifier | None, column: str = "score") -> DataFrame:
