@@ -47,12 +47,14 @@ ANSWER_PART = 0.25
 class Index:
     """Items by their words' places in the vocabulary that they span, and the latent space."""
 
-    item_ids: list
+    item_ids: pa.Array
     items: list[np.ndarray]
     vocabulary: np.ndarray
     weights: np.ndarray
     rare: float
     basis: np.ndarray | None = None
+    # The basis with each word's row times its weight.
+    weighted: np.ndarray | None = None
     latent: np.ndarray | None = None
     # For each item, the least product with a passage that holds the share ``COMMON`` of its words.
     enough: np.ndarray | None = None
@@ -85,8 +87,8 @@ def _near_passages(index: Index, words: Words) -> tuple[np.ndarray, np.ndarray,
     return start[keep], end[keep], np.sqrt(length[keep]), places
 
 
-def _sums(index: Index, matrix: np.ndarray, start: np.ndarray, end: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each passage's TF-IDF vector times ``matrix``; also each word's place and passage."""
+def _sums(matrix: np.ndarray, start: np.ndarray, end: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's TF-IDF vector times a matrix, given as ``matrix`` with its rows weighted; also each word's place and passage."""
     sizes = end - start
     owner = np.repeat(np.arange(len(start)), sizes)
     word = places[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + start[owner]]
@@ -94,7 +96,7 @@ def _sums(index: Index, matrix: np.ndarray, start: np.ndarray, end: np.ndarray,
     total = np.zeros((len(start), matrix.shape[1]), dtype=matrix.dtype)
     if len(word):
         found, first = np.unique(owner, return_index=True)
-        total[found] = np.add.reduceat(matrix[word] * index.weights[word, None], first, axis=0)
+        total[found] = np.add.reduceat(matrix[word], first, axis=0)
     return total, word, owner
 
 
@@ -103,7 +105,7 @@ def _latent_vectors(index: Index, start: np.ndarray, end: np.ndarray, places: np
     two = start + STEP < end
     halves, first, at = np.unique(np.r_[start, start[two] + STEP], return_index=True, return_inverse=True)
     ends = np.r_[np.minimum(start + STEP, end), end[two]][first]
-    sums = _sums(index, index.basis, halves, ends, places)[0]
+    sums = _sums(index.weighted, halves, ends, places)[0]
     vectors = sums[at[:len(start)]]
     vectors[two] += sums[at[len(start):]]
     return vectors
@@ -130,12 +132,12 @@ def _multiply(index: Index, matrix: np.ndarray) -> Callable:
     """The passages' matrix, transposed, times itself times ``matrix``: a task's share by word."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(matrix)
+        total, weighted = np.zeros_like(matrix), matrix * index.weights[:, None]
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
                 start, end, length, places = _near_passages(index, _words(data, offsets))
                 if len(start):
-                    rows, word, owner = _sums(index, matrix, start, end, places)
+                    rows, word, owner = _sums(weighted, start, end, places)
                     rows /= length[:, None] ** 2
                     order = np.argsort(word, kind="stable")
                     found, first = np.unique(word[order], return_index=True)
@@ -173,16 +175,16 @@ def _enough(index: Index) -> np.ndarray:
     return 0.99 * np.array(found)
 
 
-def fit_index(docs: DataFrame, items: pd.DataFrame, rank: int = RANK) -> Index:
+def fit_index(docs: DataFrame, items: pa.Table, rank: int = RANK) -> Index:
     """Weigh the items' words over all ``docs`` and fit the latent space; items must have words."""
     n_docs = docs.count()
     found = []
-    for _, data, offsets in text_slices(pa.array(items["text"], pa.large_string())):
+    for _, data, offsets in text_slices(items["text"]):
         words = _words(data, offsets)
         found += [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
     vocabulary = np.unique(np.concatenate(found))
     placed = [np.searchsorted(vocabulary, item) for item in found]
-    index = Index(items["item_id"].tolist(), placed, vocabulary, np.ones(len(vocabulary), np.float32), 1.0)
+    index = Index(items["item_id"].combine_chunks(), placed, vocabulary, np.ones(len(vocabulary), np.float32), 1.0)
     counted = docs.select("text").mapInArrow(_count_words(index), "word long, held long").groupBy("word").agg(F.sum("held").alias("held")).toPandas()
     held = np.zeros(len(vocabulary))
     held[counted["word"]] = counted["held"]
@@ -208,6 +210,7 @@ def fit_index(docs: DataFrame, items: pd.DataFrame, rank: int = RANK) -> Index:
     index.basis = np.ascontiguousarray(space @ vectors[:, np.argsort(-values)[:rank]].astype(np.float32))
     latent = own @ index.basis
     index.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
+    index.weighted = index.basis * index.weights[:, None]
     index.enough = _enough(index)
     return index
 
@@ -273,9 +276,9 @@ def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Index]:
     worded = benchmark.where(F.regexp_like("text", F.lit(r"[A-Za-z0-9\x80-\x{10FFFF}]"))).select("item_id", "text")
     blocks = -(-worded.count() // ITEMS_AT_ONCE)
     for i in range(blocks):
-        items = worded.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).toPandas()
+        items = worded.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).toArrow()
         if len(items):
-            yield fit_index(docs, items.sort_values(["item_id", "text"], ignore_index=True))
+            yield fit_index(docs, items.sort_by([("item_id", "ascending"), ("text", "ascending")]))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -297,8 +300,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     if leaks:
                         texts, items, cosines, shares = zip(*leaks)
                         ids = batch["doc_id"].take(pa.array([row + t for t in texts]))
-                        named = pd.Series([index.item_ids[i] for i in items])
-                        yield pa.RecordBatch.from_arrays([ids, pa.array(named), pa.array(cosines), pa.array(shares)], names=["doc_id", "item_id", "cosine", "share"])
+                        named = index.item_ids.take(pa.array(items))
+                        yield pa.RecordBatch.from_arrays([ids, named, pa.array(cosines), pa.array(shares)], names=["doc_id", "item_id", "cosine", "share"])
 
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, schema))
     return found

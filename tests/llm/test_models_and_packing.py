@@ -44,22 +44,26 @@ def test_quality_is_learned_without_bad_examples(spark, docs, no_docs):
     assert np.mean([(found[i] >= quality.GOOD_SCORE) == good for i, _, good in rows[800:]]) > 0.95
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, net).collect())
     assert quality.learn_quality(no_docs, known) is None
+    # Labels of good texts alone serve as well.
+    net = quality.learn_quality(known.select("doc_id", "text"), known.where("quality = 1").select("doc_id", "quality"))
+    found = {r.doc_id: r.score for r in quality.score_quality(table, net).collect()}
+    assert np.mean([(found[i] >= quality.GOOD_SCORE) == good for i, _, good in rows[800:]]) > 0.95
 
 
 def test_benchmark_items_are_found_also_when_paraphrased(spark, rows):
     rng = random.Random(4)
-    items = [(i, _text(rng, "abcdefghilmnorstu", rng.randint(12, 60))) for i in range(30)] + [(99, None), (98, "?!")]
+    items = [(i, _text(rng, "abcdefghilmnorstu", rng.randint(12, 60))) for i in range(30)] + [(99, None), (98, "?!"), (None, "an item without any id is looked for like all others are")]
     pad = lambda: _text(rng, "abcdefghilmnorstu", 90)
     texts = [(i, f"{pad()}\n{items[i][1]}. {pad()}") for i in range(20)]
     swapped = items[25][1].split()
     swapped[3], swapped[7] = "another", "thing"
-    texts += [(50, f"{pad()} {' '.join(swapped).upper()} {pad()}"), (51, f"{pad()} {' '.join(items[26][1].split()[:5])} {pad()}")]
+    texts += [(50, f"{pad()} {' '.join(swapped).upper()} {pad()}"), (51, f"{pad()} {' '.join(items[26][1].split()[:5])} {pad()}"), (52, f"{pad()} {items[32][1]} {pad()}")]
     docs = spark.createDataFrame(texts + [(1000 + r[0], r[1]) for r in rows], "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contamination.contaminated_documents(docs, benchmark).collect()}
-    assert found == {(i, i) for i in range(20)} | {(50, 25)}
+    assert found == {(i, i) for i in range(20)} | {(50, 25), (52, None)}
     left = contamination.without_contaminated(docs, benchmark)
-    assert left.count() == docs.count() - 21 and left.columns == docs.columns
+    assert left.count() == docs.count() - 22 and left.columns == docs.columns
     assert contamination.contaminated_documents(docs, benchmark.limit(0)).count() == 0
     assert contamination.contaminated_documents(docs.limit(0), benchmark).count() == 0
 
