@@ -4,10 +4,11 @@ A document's set can only be similar to one that occurs in at least T of the inv
 own runs.  DivideSkip finds those: the longest lists are set aside, the short ones are merged, and
 whatever the merge brings up often enough is looked for in the long lists by binary search.
 
-The search needs related documents in one place, which the same lists provide.  Of each set the
-lists of its runs with the lowest hashes are formed over the whole corpus.  Two similar sets share
-so many of these that each can leave out its longest ones, phrases that countless documents have,
-and still meet the other in a list.  Documents that meet, directly or through others, are a family.
+The search needs related documents in one place, which the same lists provide.  First the lists of
+each set's runs with the lowest hashes are formed over the whole corpus; a set that shares too few
+of them is similar to none.  For the others all lists are formed.  Two similar sets share so many
+that each can leave out its longest ones, phrases that countless documents have, and still meet the
+other in a list.  Documents that meet, directly or through others, are a family.
 
 A family that fits a task is searched there.  A larger one is dealt into blocks.  Only links
 between parts that are not yet joined can matter, so after the blocks and a few documents have been
@@ -31,7 +32,7 @@ from orglink.llm.words import Words, mixed, run_hashes, split_words, text_slices
 from orglink.operators.components import connected_components
 
 RUN_WORDS = 5
-# A set may leave out one list for every so many runs, and forms as many more.
+# The lists formed at first are as many as two similar sets may differ in, and one more for every so many runs.
 SPARE = 12
 # Lists that this share of a sample of documents is in are long wherever they are formed.
 LONG_SHARE = 0.01
@@ -129,33 +130,25 @@ def _first_lists(percent: int, long: np.ndarray) -> Callable:
 _LISTS = "run long, node long, size long, long long"
 
 
-def families(texts: DataFrame, percent: int) -> DataFrame:
-    """Nodes (sets of runs) by ``family``: similar sets are always in the same one.  Sets without company are left out."""
+def _met(entered: DataFrame) -> DataFrame:
+    """Lists of two or more sets: each set with the list's ``length`` (null if known to be long) and the ``center`` of those in it."""
+    same = Window.partitionBy("run")
+    met = entered.select("*", F.count(F.lit(1)).over(same).alias("length"), F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
+    return met.where("first != last or long is not null")
+
+
+def accompanied(texts: DataFrame, percent: int) -> DataFrame:
+    """The sets (``node``) that share enough of their first lists to be similar to any other."""
     none = np.empty(0, dtype=np.int64)
     n_texts = texts.count()
     # Which lists count as long decides the cost and never the result, so a sample will do.
     sample = texts.where(uniform("text", "lists") * n_texts < SAMPLE).mapInArrow(_first_lists(percent, none), _LISTS)
     common = sample.groupBy("run").count().where(F.col("count") > LONG_SHARE * min(SAMPLE, n_texts)).where("count > 4")
     long = np.sort(np.array([r.run for r in common.select("run").collect()], dtype=np.int64))
-
-    left_out = F.floor(F.ceil(F.col("size") * percent / 100) / SPARE)
-    return _meet(texts.mapInArrow(_first_lists(percent, long), _LISTS), left_out)
-
-
-def _meet(entered: DataFrame, left_out: Column) -> DataFrame:
-    """Families of the sets that meet in a list, where each set leaves out so many of its longest ones."""
-    same = Window.partitionBy("run")
-    met = entered.select("*", F.count(F.lit(1)).over(same).alias("length"), F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
-    met = met.where("first != last or long is not null").select(
-        "node", "size", F.coalesce("long", "run").alias("run"), F.when(F.col("long").isNull(), F.col("length")).alias("length"),
-        F.coalesce("long", "first").alias("center")).distinct()
-    # The longest lists come first, those without a length before all others.
-    own = Window.partitionBy("node")
-    kept = met.withColumn("place", F.row_number().over(own.orderBy(F.col("length").desc_nulls_first(), F.col("run").desc()))).where(F.col("place") > left_out)
-    # A set is tied to one of its lists' centers and the centers to each other: most sets have the same few.
-    tied = kept.select("node", "center").distinct().withColumn("main", F.min("center").over(own))
-    edges = tied.select("node", "main").union(tied.select("center", "main")).distinct().where("node != main")
-    return connected_components(edges, "node", "main").withColumnRenamed("component", "family")
+    met = _met(texts.mapInArrow(_first_lists(percent, long), _LISTS))
+    # Two similar sets share at least so many of the first lists of either.
+    least = F.floor(F.ceil(F.col("size") * percent / 100) / SPARE) + 1
+    return met.groupBy("node", "size").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least).select("node").distinct()
 
 
 def _all_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,17 +161,20 @@ def _all_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["run", "node", "size", "long"])
 
 
-def split_families(sets: DataFrame, percent: int, block_rows: int) -> DataFrame:
-    """Nodes by ``family`` once more, after families that are too large for a task were parted by all lists of their sets.
+def families(sets: DataFrame, percent: int) -> DataFrame:
+    """Nodes by ``family``: sets that meet in a list, directly or through others, where each leaves out its longest lists.
 
-    With all lists formed, a set can leave out as many of them as it needs to share with another, less one.
+    A set can leave out as many lists as it must share with a similar one, less one.  Lists of the
+    same length and center tie a set to the same others, so they are only counted.
     """
-    sizes = sets.groupBy("family").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > block_rows)
-    large = sets.select("node", "size", "family").join(sizes, "family", "left")
-    again = sets.join(large.where("members is not null").select("node"), "node", "left_semi").mapInArrow(_all_lists, _LISTS)
-    parted = _meet(again, F.ceil(F.col("size") * percent / 100) - 1).withColumnRenamed("family", "part")
-    return large.join(parted, "node", "left").where("members is null or part is not null").select(
-        "node", "size", F.coalesce("part", "family").alias("family"))
+    met = _met(sets.mapInArrow(_all_lists, _LISTS)).groupBy("node", "size", "length", F.col("first").alias("center")).agg(F.count(F.lit(1)).alias("lists"))
+    own = Window.partitionBy("node")
+    upto = F.sum("lists").over(own.orderBy(F.col("length").desc(), F.col("center").desc()))
+    kept = met.withColumn("upto", upto).where(F.col("upto") >= F.ceil(F.col("size") * percent / 100))
+    # A set is tied to one of its lists' centers and the centers to each other: most sets have the same few.
+    tied = kept.select("node", "center", F.min("center").over(own).alias("main"))
+    edges = tied.select("node", "main").union(tied.select("center", "main")).distinct().where("node != main")
+    return connected_components(edges, "node", "main").withColumnRenamed("component", "family")
 
 
 class Lists:
@@ -278,13 +274,13 @@ def _searched(cells: DataFrame, runs: DataFrame, percent: int, within: bool) ->
     return stored(dealt.mapInArrow(_search_cells(percent, within), "src long, dst long").where("src != dst"), "links")
 
 
-def links_in_families(sets: DataFrame, percent: int, block_rows: int = BLOCK_ROWS, block_runs: int = BLOCK_RUNS) -> DataFrame:
+def links_in_families(sets: DataFrame, near: DataFrame, percent: int, block_rows: int = BLOCK_ROWS, block_runs: int = BLOCK_RUNS) -> DataFrame:
     """Links (``src``, ``dst``) that join just the similar sets of each family.
 
-    ``sets`` has node, family, size and runs.  Not every link is returned, but enough to reach whatever links reach.
+    ``sets`` has node, size and runs, ``near`` node and family.  Not every link is returned, but enough to reach whatever links reach.
     """
     blocks = F.greatest(F.ceil(F.sum("size") / block_runs), F.ceil(F.count(F.lit(1)) / block_rows)).cast("int")
-    placed = split_families(sets, percent, block_rows)
+    placed = sets.select("node", "size").distinct().join(near, "node")
     placed = placed.join(placed.groupBy("family").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("members")), "family").where("members > 1")
     placed = stored(placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).drop("members"), "families")
     runs = sets.select("node", "runs")
@@ -326,7 +322,7 @@ def _with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, sets, _ in named_sets(batch):
             part = batch.slice(row, len(sets))
             yield pa.RecordBatch.from_arrays(
-                [part["node"], part["family"], part["size"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "family", "size", "runs"])
+                [part["node"], part["size"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "size", "runs"])
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -335,18 +331,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def joined_texts(texts: DataFrame, near: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Join similar texts (``key``, ``text``) of the same family; ``near`` names the ``family`` of sets (``node``).
+    """Join similar texts (``key``, ``text``) among the sets (``node``) of ``near``, by their ``family`` if it names that.
 
     Returns for each row key, size (of its set) and lowest (the smallest key that links lead to).
     """
     named = stored(texts.mapInArrow(_name_rows(False), "key long, size long, node long, check long"), "names")
     distinct = named.where("size > 0").groupBy("node", "check").agg(F.min("key").alias("key"), F.first("size").alias("size"))
-    members = stored(distinct.join(near, "node"), "members")
+    members = stored(distinct.join(near.select("node"), "node"), "members")
     # Members grow with the corpus, so this join merges at every size rather than broadcast them.
     whole = texts.mapInArrow(_name_rows(True), "key long, size long, node long, check long, text string")
-    found = whole.join(members.select("key", "node", "check", "family").hint("merge"), ["key", "node", "check"]).select("node", "family", "size", "text")
-    sets = stored(found.mapInArrow(_with_runs, "node long, family long, size long, runs binary"), "sets")
-    joined = connected_components(links_in_families(sets, percent, block_rows))
+    found = whole.join(members.select("key", "node", "check").hint("merge"), ["key", "node", "check"]).select("node", "size", "text")
+    sets = stored(found.mapInArrow(_with_runs, "node long, size long, runs binary"), "sets")
+    near = near if "family" in near.columns else families(sets, percent)
+    joined = connected_components(links_in_families(sets, near, percent, block_rows))
     lowest = joined.join(distinct.select("node", "key"), "node").groupBy("component").agg(F.min("key").alias("lowest"))
     groups = stored(distinct.join(joined.join(lowest, "component"), "node", "left").select(
         "node", "check", F.coalesce("lowest", "key").alias("lowest")), "groups")
@@ -370,7 +367,7 @@ def similar_components(docs: DataFrame, percent: int = 80, block_rows: int = BLO
     columns are ignored and an empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    return by_document(joined_texts(texts, families(texts, percent), percent, block_rows))
+    return by_document(joined_texts(texts, accompanied(texts, percent), percent, block_rows))
 
 
 def similar_corpus(spark: SparkSession, folder: str) -> DataFrame:
