@@ -298,6 +298,11 @@ def debt_and_employment(spark: SparkSession, folder: str) -> DataFrame:
     return run.store.get("debt_employment_panel", lambda: panel)
 
 
+def debt_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How nonprofit employment moves with a person's debt, the person and the year held fixed."""
+    return C.debt_effect_within_person(debt_and_employment(spark, folder))
+
+
 def career_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in and out of nonprofit employment per person."""
     run = _run(spark, folder)
