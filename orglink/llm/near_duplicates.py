@@ -79,10 +79,15 @@ def _meet_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         tree = np.append(tree[-REACH:], batch["tree"].to_numpy())
         added = np.frombuffer(b"".join(batch["branch"].to_pylist()), dtype=np.uint16).reshape(-1, TREE_VALUES)
         branch, node = np.concatenate([branch[-REACH:], added]), np.append(node[-REACH:], batch["node"].to_numpy())
+        # One link forward and one back tie a set to its group; further ones would only repeat that.
+        ahead, behind = np.zeros(len(node), dtype=bool), np.zeros(len(node), dtype=bool)
         for step in range(1, min(REACH, len(node) - 1) + 1):
             same = branch[step:] == branch[:-step]
             near = same[:, :LEAST_PREFIX].all(axis=1) & (same.sum(axis=1) >= LEAST_COMMON)
             near &= (tree[step:] == tree[:-step]) & (node[step:] != node[:-step])
+            near &= ~(ahead[:-step] & behind[step:])
+            ahead[:-step] |= near
+            behind[step:] |= near
             a, b = node[:-step][near], node[step:][near]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["src", "dst"])
 
