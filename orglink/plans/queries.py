@@ -262,6 +262,14 @@ def directory_only_people(spark: SparkSession, folder: str) -> DataFrame:
     return T.people_ever_nonprofit_directory(run.x.people(), run.tagged_directory())
 
 
+def flag_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The names, links and streets that earned each person each flag."""
+    run = _run(spark, folder, "tagged_directory", *[f"{stage}_{ch.name}" for stage in ("links", "accepted") for ch in CHANNELS])
+    return T.person_flag_evidence(
+        run.tagged_directory(), run.roster(), {ch.name: run.links(ch) for ch in CHANNELS},
+        {ch.name: run.accepted(ch) for ch in CHANNELS}, run.registry_names(), run.x.people())
+
+
 def flag_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "report_flag_coverage").flag_coverage()
 

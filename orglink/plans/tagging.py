@@ -77,6 +77,15 @@ def roster_evidence(links: dict[str, DataFrame], accepted: dict[str, DataFrame],
         *[F.max(f).alias(f) for f in ROSTER_FLAGS])
 
 
+def evidence_values(roster: DataFrame, *keep: str) -> DataFrame:
+    """The values of each roster line that can prove a nonprofit: ``field`` and ``value``, beside the columns to ``keep``."""
+    fields = {"code7": F.col("code7"), "expl7": F.upper("expl7"), "code3": F.col("code3"), "expl3": F.upper("expl3"),
+              "company1": F.col("company1"), "company1_upper": F.upper("company1"), "address1": F.upper("address1")}
+    return roster.select(*keep, F.explode(F.array(*[
+        F.struct(F.lit(field).alias("field"), value.alias("value")) for field, value in fields.items()
+    ])).alias("v")).select(*keep, "v.*").where(F.col("value").isNotNull())
+
+
 def tag_roster(roster: DataFrame, links: dict[str, DataFrame], accepted: dict[str, DataFrame],
                names: DataFrame) -> DataFrame:
     """Roster rows with one flag per channel: link evidence OR accepted fuzzy evidence.
@@ -84,11 +93,7 @@ def tag_roster(roster: DataFrame, links: dict[str, DataFrame], accepted: dict[st
     Each line's values become narrow rows that meet the evidence in one join; only lines with
     evidence come back to the roster, by their ``line_no``.
     """
-    fields = {"code7": F.col("code7"), "expl7": F.upper("expl7"), "code3": F.col("code3"), "expl3": F.upper("expl3"),
-              "company1": F.col("company1"), "company1_upper": F.upper("company1"), "address1": F.upper("address1")}
-    values = roster.select("line_no", F.explode(F.array(*[
-        F.struct(F.lit(field).alias("field"), value.alias("value")) for field, value in fields.items()
-    ])).alias("v")).select("line_no", "v.*").where(F.col("value").isNotNull())
+    values = evidence_values(roster, "line_no")
     proven = values.join(roster_evidence(links, accepted, names), ["field", "value"]).groupBy("line_no").agg(
         *[F.max(f).alias(f) for f in ROSTER_FLAGS])
     return roster.join(proven, "line_no", "left").select(
@@ -245,3 +250,38 @@ def nonprofit_gradyear_regression(people_flags: DataFrame) -> DataFrame:
         F.when(F.col("syy") > 0, F.col("r2")).alias("r_squared"),
         F.when((F.col("n") > 2) & (F.col("sxx") > 0), F.sqrt(F.greatest(spread, F.lit(0.0)))).alias("slope_se"),
     )
+
+
+def person_flag_evidence(tagged_directory: DataFrame, roster: DataFrame, links: dict[str, DataFrame], accepted: dict[str, DataFrame],
+                         names: DataFrame, people: DataFrame) -> DataFrame:
+    """What earned each person each flag: one row per npi, flag, kind of evidence and value in upper case.
+
+    Kinds: ``registry_name`` (a directory name that the registry has), ``link`` (the registry name that
+    a roster key links to), ``name`` and ``street`` (the roster's own, accepted by a registry match).
+    Every way in which a line earns a flag counts.  ``row_count``, ``first_year`` and ``last_year``
+    describe the lines that give the evidence.
+    """
+    directory = reduce(DataFrame.unionByName, [
+        tagged_directory.where(F.col(flag) == 1).select(
+            "npi", "year", F.lit(f"{flag}_pc").alias("flag"), F.lit("registry_name").alias("evidence"), F.upper(name).alias("shown"))
+        for flag, name in zip(DIRECTORY_FLAGS, ("hosp_name", "org_name"))])
+
+    registry = names.select(F.col(names.columns[0]).alias("shown"))
+    linked = [
+        links[ch.name].select(F.lit(ch.key).alias("field"), F.col(ch.key).alias("value"), F.upper(name).alias("shown"))
+        .join(registry, "shown", "left_semi").select("field", "value", F.lit(flag).alias("flag"), F.lit("link").alias("evidence"), "shown").distinct()
+        for ch, flag, name in zip((HOSPITAL, GROUP, COMPANY), ROSTER_FLAGS, ("hosp_name", "org_name", "org_name"))]
+    matched = [
+        _values(accepted[ch.name], F.upper(column), "value").select(
+            F.lit(field).alias("field"), "value", F.lit(flag).alias("flag"), F.lit(kind).alias("evidence"), F.col("value").alias("shown"))
+        for ch, flag, field, kind, column in (
+            (HOSPITAL, "nonprofit_hosp", "expl7", "name", "expl7"), (HOSPITAL, "nonprofit_hosp", "address1", "street", "address1"),
+            (GROUP, "nonprofit_pgp", "expl3", "name", "expl3"),
+            (COMPANY, "nonprofit_company1", "company1_upper", "name", "best_match_name"),
+            (COMPANY, "nonprofit_company1", "address1", "street", "best_match_address"))]
+    listed = evidence_values(roster, "npi", "year").join(reduce(DataFrame.unionByName, [*linked, *matched]), ["field", "value"]).select(
+        "npi", "year", F.concat("flag", F.lit("_ska")).alias("flag"), "evidence", "shown")
+
+    return directory.unionByName(listed).join(people.select("npi").distinct(), "npi", "left_semi").groupBy(
+        "npi", "flag", "evidence", F.col("shown").alias("value")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))

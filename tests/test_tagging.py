@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from orglink.plans import tagging
+from orglink.plans.channels import CHANNELS
+from orglink.plans.pipeline import Linkage
 from orglink.plans.tagging import nonprofit_flag_coverage, tag_directory, tag_people
 
 
@@ -31,3 +36,17 @@ def test_no_flag_columns_is_an_error(spark):
     other = spark.createDataFrame([("1", 1)], "npi string, something int")
     with pytest.raises(ValueError):
         tag_people(people, {"_pc": (other, ("nonprofit_hosp",))})
+
+
+def test_people_have_evidence_for_just_their_flags(spark, data_dir):
+    run = Linkage.open(spark, os.path.join(data_dir, "sf0.001"))
+    people = run.tagged_people()
+    channels = {ch.name: (run.links(ch), run.accepted(ch)) for ch in CHANNELS}
+    evidence = tagging.person_flag_evidence(
+        run.tagged_directory(), run.roster(), {n: c[0] for n, c in channels.items()}, {n: c[1] for n, c in channels.items()},
+        run.registry_names(), run.x.people()).collect()
+    flagged = {(r.npi, flag) for r in people.collect() for flag in tagging.PERSON_FLAGS if r[flag]}
+    assert flagged and {(r.npi, r.flag) for r in evidence} == flagged
+    assert len({(r.npi, r.flag, r.evidence, r.value) for r in evidence}) == len(evidence)
+    assert all(r.row_count > 0 and r.value == r.value.upper() for r in evidence)
+    assert {r.evidence for r in evidence} <= {"registry_name", "link", "name", "street"}
