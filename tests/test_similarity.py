@@ -125,6 +125,17 @@ def test_a_word_shared_by_all_texts_is_spread_over_tasks(spark, monkeypatch):
     assert len(tasks) > 3 and max(r["count"] for r in tasks) < 40_000 / 2
 
 
+def test_pairs_are_reduced_where_they_are_made(spark):
+    """Of all pairs that share a term, only the best of each query leaves the task that joins them."""
+    postings = lambda name: spark.range(50).selectExpr("'name' as field", "'19' as block", f"id as {name}", "'box' as term", "1D as weight")
+    best = tfidf.nearest(postings("q"), postings("r"), ["q"], ["r"], ["r"])
+    assert {(row.q, row.r, row.similarity) for row in best.collect()} == {(q, 0, 1.0) for q in range(50)}
+    steps = [line.strip(" :+-*()0123456789") for line in best._jdf.queryExecution().sparkPlan().toString().splitlines()]
+    joined = max(i for i, step in enumerate(steps) if "Join" in step and "__share" in step)
+    above = [step for step in steps[:joined] if not step.startswith("Project")][-1]
+    assert above.startswith("HashAggregate(keys=[field") and "partial_max(rank" in above and "r#" not in above.split("functions")[0]
+
+
 @settings(max_examples=10, deadline=None)
 @given(corpus=st.lists(texts, min_size=1, max_size=8), queries=st.lists(texts, min_size=1, max_size=5))
 def test_join_load_counts_the_pairs_the_join_makes(spark, corpus, queries):
