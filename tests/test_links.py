@@ -116,6 +116,20 @@ def test_components_equal_union_find(spark):
                    "f": "f", "f2": "f"}
 
 
+def test_components_of_a_small_graph_take_few_partitions(spark):
+    """A hub, a path and a loop: the right components, in tables no more parted than their size asks for."""
+    from orglink.operators.components import connected_components
+    hub, path = [(1000, 1001 + i) for i in range(100)], [((i * 37) % 101, ((i + 1) * 37) % 101) for i in range(100)]
+    df = spark.createDataFrame([*hub, *path, (5000, 5000), (None, 7)], "src long, dst long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected_components(df)
+        assert {r.node: r.component for r in found.collect()} == {**{n: 1000 for n in range(1000, 1101)}, **{n: 0 for n in range(101)}, 5000: 5000}
+        assert found.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     from orglink.operators.ordering import dense_ids
     rows = [(k % 7, k) for k in range(200)]
