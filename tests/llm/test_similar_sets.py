@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from orglink.llm import similar_sets as ss
+from orglink.llm.sieves import sieve_of, sifted
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,3 +86,22 @@ def test_texts_under_one_id_and_odd_tables(spark, no_docs):
     found = sorted(map(tuple, ss.similar_components(table).collect()), key=str)
     # A missing id counts as the smallest, so the family of ``base`` has none to show.
     assert found == sorted([(3, 76, None), (4, 77, None), (4, 4, 4), (5, 0, 5), (None, 76, None), (None, 76, None), (None, 1, None), (7, 1, 7), (7, 1, 7)], key=str)
+
+
+def test_a_sieve_holds_back_what_a_join_would_drop(spark):
+    table = spark.range(-5000, 5000).selectExpr("id as key", "xxhash64(id) as node").repartition(3)
+    wanted = table.where("key % 10 = 0")
+    passed = {r.key for r in table.mapInArrow(sifted(sieve_of(wanted, "node", "key"), "node", "key"), table.schema).collect()}
+    assert passed >= {r.key for r in wanted.collect()} and len(passed) < 1100
+    assert table.mapInArrow(sifted(sieve_of(wanted.limit(0), "node"), "node"), table.schema).count() == 0
+
+
+def test_only_texts_with_company_are_gathered(spark):
+    """Invented texts: two that are alike, and many that are like no other."""
+    base = " ".join(f"w{i}" for i in range(80))
+    rows = [base, f"{base} more", *[" ".join(f"t{n}x{i}" for i in range(80)) for n in range(200)]]
+    texts = spark.createDataFrame(list(enumerate(rows)), "key long, text string").repartition(3)
+    names = "key long, size long, node long, check long"
+    members = texts.mapInArrow(ss._name_rows(), names).where("key < 2")
+    gathered = texts.mapInArrow(ss._name_rows(sieve_of(members, "node", "key")), f"{names}, text string")
+    assert sorted(r.key for r in gathered.collect()) == [0, 1]
