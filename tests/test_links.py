@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from orglink.plans import links as L
 from orglink.plans.channels import COMPANY, GROUP, HOSPITAL
 from orglink.plans.panel import BACKFILLED_COLUMNS
+from orglink.plans.pipeline import Linkage
 from orglink.plans.residues import channel_residue
 from orglink.plans.roster import ROSTER_COLUMNS
+from orglink.sources.extracts import Extracts
 
 PANEL_SCHEMA = ("year int, line_no bigint, aff_line_no bigint, npi string, org_name string, street string, "
                 "hosp_ccn string, hosp_name string, zip string")
@@ -157,3 +161,16 @@ def test_vote_stability_compares_single_year_and_pooled_winners(spark):
         ("group", "C", None, None, 5, 2, False),
         ("company", "E", 4, 2, 3, 2, False),
     }
+
+
+def test_large_tables_between_stages_are_written_where_they_are_made(spark, data_dir):
+    """Gathering rows by year or channel before the write would shuffle these whole tables once more."""
+    gathered = {}
+
+    class Store:
+        def get(self, name, build, partition_by=None):
+            gathered[name] = partition_by
+            return build()
+
+    Linkage(Extracts(spark, os.path.join(data_dir, "sf0.001")), Store()).residues()
+    assert gathered["backfilled_panel"] is None and gathered["channel_residues"] is None
