@@ -159,3 +159,14 @@ def test_join_load_counts_the_pairs_the_join_makes(spark, corpus, queries):
             hot = min(per_term, key=lambda t: (-per_term[t], t))
             want.add((block, sum(per_term.values()), hot, per_term[hot]))
     assert got == want
+
+
+def test_frequent_terms_cost_the_postings_no_shuffle(spark):
+    """Which terms are shared out is broadcast at every size; the postings move once, for the join itself."""
+    postings = lambda name: spark.range(50).selectExpr("'name' as field", "'19' as block", f"id as {name}", "'box' as term")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = tfidf._shared_terms(postings("q"), postings("r"), ["q"])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2
