@@ -163,7 +163,7 @@ def test_join_load_counts_the_pairs_the_join_makes(spark, corpus, queries):
 
 def test_frequent_terms_cost_the_postings_no_shuffle(spark):
     """Which terms are shared out is broadcast at every size; the postings move once, for the join itself."""
-    postings = lambda name: spark.range(50).selectExpr("'name' as field", "'19' as block", f"id as {name}", "'box' as term")
+    postings = lambda name: spark.range(50).selectExpr("string(id % 2) as field", "string(id % 3) as block", f"id as {name}", "string(id % 5) as term")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = tfidf._shared_terms(postings("q"), postings("r"), ["q"])._jdf.queryExecution().sparkPlan().toString()
