@@ -170,3 +170,20 @@ def test_frequent_terms_cost_the_postings_no_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastHashJoin") == 2
+
+
+def test_a_term_that_only_the_registry_repeats_is_not_copied(spark, monkeypatch):
+    """Sharing out a term copies its few postings of the one side, not its many of the other."""
+    monkeypatch.setattr(tfidf, "TERM_ROWS", 100)
+    postings = lambda name, n: spark.range(n).selectExpr("'name' as field", "'19' as block", f"id as {name}", "'street' as term")
+    few, many = postings("q", 5), postings("r", 1000)
+    q, r = tfidf._shared_out(few, many, ["q"])
+    assert (q.count(), r.count()) == (500, 1000)
+    joined = tfidf._shared_terms(few, many, ["q"])
+    assert joined.distinct().count() == joined.count() == 5000
+
+
+def test_only_terms_that_queries_ask_for_leave_the_registry(spark):
+    asked = spark.sql("select 'name' as field, '19' as block, 'mercy' as term")
+    documents = spark.sql("select 'name' as field, '19' as block, map('mercy', 0.6D, 'hospital', 0.8D) as weights, 1L as nth")
+    assert [(r.term, r.weights) for r in tfidf._asked_postings(asked, documents).collect()] == [("mercy", {"mercy": 0.6, "hospital": 0.8})]
